@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitrend.plans import countries, totals, world
-from epitrend.sources.tables import read_observations
+from epitrend.plans import countries, dashboard, totals, world
+from epitrend.sources.tables import extract_lines, read_observations, read_report_extracts
 
 
 def location_month_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,3 +137,51 @@ def country_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_country_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return countries.monthly_country_ranking(read_observations(spark, tables_dir))
+
+
+def _extract(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return extract_lines(read_report_extracts(spark, tables_dir), name)
+
+
+def country_cfr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.country_cfr_trend(_extract(spark, tables_dir, "country_month_cfr.csv"))
+
+
+def month_cfr_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.month_cfr_ranking(_extract(spark, tables_dir, "country_month_cfr.csv"))
+
+
+def country_cfr_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.country_cfr_lookup(_extract(spark, tables_dir, "country_month_cfr.csv"))
+
+
+def deaths_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.deaths_leaderboard(_extract(spark, tables_dir, "country_deaths.csv"))
+
+
+def cases_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.cases_leaderboard(_extract(spark, tables_dir, "country_cases.csv"))
+
+
+def daily_new_cases_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.daily_new_cases_series(_extract(spark, tables_dir, "daily_new_cases.csv"))
+
+
+def positive_cfr_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.positive_cfr_countries(_extract(spark, tables_dir, "country_cfr.csv"))
+
+
+def world_cfr_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.world_cfr_series(_extract(spark, tables_dir, "world_monthly_cfr.csv"))
+
+
+def monthly_new_cases_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.monthly_new_cases_series(_extract(spark, tables_dir, "monthly_new_cases.csv"))
+
+
+def monthly_cumulative_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.monthly_cumulative_series(_extract(spark, tables_dir, "monthly_cumulative_cases.csv"))
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.chart_series(_extract(spark, tables_dir, "country_deaths.csv"))
