@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after the line start or a comma: a double-quoted run (a doubled quote
-# stands for one) or any text up to the next comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: a double-quoted run (a doubled quote stands
+# for one) or any text up to the next comma. The line is read with a comma put in
+# front, so every match is non-empty and an empty first field is not skipped.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(field: Column) -> Column:
@@ -19,4 +20,4 @@ def _unquote(field: Column) -> Column:
 def split_csv_fields(line: Column | str) -> Column:
     """Array of the line's fields: split at commas outside double quotes, quotes removed."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.regexp_extract_all(c, F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1), _unquote)

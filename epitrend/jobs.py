@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitrend.plans import countries, dashboard, totals, world
-from epitrend.sources.tables import extract_lines, read_observations, read_report_extracts
+from epitrend.plans import countries, dashboard, ingest, totals, world
+from epitrend.sources.tables import (
+    extract_lines,
+    read_observation_lines,
+    read_observations,
+    read_report_extracts,
+)
 
 
 def location_month_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,3 +190,27 @@ def monthly_cumulative_series(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.chart_series(_extract(spark, tables_dir, "country_deaths.csv"))
+
+
+def ingest_observation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_observation_files(read_observation_lines(spark, tables_dir))
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.quarantine_malformed_lines(read_observation_lines(spark, tables_dir))
+
+
+def late_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.late_file_audit(read_observation_lines(spark, tables_dir))
+
+
+def merge_daily_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.merge_daily_updates(
+        read_observations(spark, tables_dir), read_observation_lines(spark, tables_dir)
+    )
+
+
+def refresh_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.refresh_monthly_totals(
+        read_observations(spark, tables_dir), read_observation_lines(spark, tables_dir)
+    )

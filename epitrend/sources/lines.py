@@ -41,7 +41,7 @@ def is_data_line(line_no: Column | str = "line_no", line: Column | str = "line")
 
 
 def _valid_date(field: Column) -> Column:
-    return field.rlike(_DATE_TEXT) & F.try_to_date(field, F.lit("yyyy-MM-dd")).isNotNull()
+    return field.rlike(_DATE_TEXT) & F.try_to_date(field, "yyyy-MM-dd").isNotNull()
 
 
 def rejection_reason(fields: Column) -> Column:
@@ -73,7 +73,7 @@ def parse_record(df: DataFrame, line: str = "line") -> DataFrame:
 
     typed = {
         SNO: field(0).try_cast("int"),
-        DATE: F.try_to_date(field(1), F.lit("yyyy-MM-dd")),
+        DATE: F.try_to_date(field(1), "yyyy-MM-dd"),
         PROVINCE: field(2),
         COUNTRY: field(3),
         LAST_UPDATE: field(4),
