@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitrend.plans import countries, dashboard, ingest, totals, world
+from epitrend.plans import countries, dashboard, ingest, quality, totals, world
 from epitrend.sources.tables import (
     extract_lines,
+    read_country_aliases,
     read_observation_lines,
     read_observations,
     read_report_extracts,
@@ -214,3 +215,33 @@ def refresh_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.refresh_monthly_totals(
         read_observations(spark, tables_dir), read_observation_lines(spark, tables_dir)
     )
+
+
+def downward_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.downward_corrections(read_observations(spark, tables_dir))
+
+
+def conflicting_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_snapshots(read_observations(spark, tables_dir))
+
+
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.country_name_variants(read_observations(spark, tables_dir))
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reporting_gaps(read_observations(spark, tables_dir))
+
+
+def daily_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_quality_profile(read_observations(spark, tables_dir))
+
+
+def dedupe_location_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_location_days(read_observations(spark, tables_dir))
+
+
+def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clean_observations(
+        read_observations(spark, tables_dir), read_country_aliases(spark, tables_dir)
+    )
