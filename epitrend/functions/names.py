@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epitrend.workers import ship_with_tasks
+
 # Text made only of ASCII characters is already in NFC form.
 _NON_ASCII = r"[^\x00-\x7F]"
 _SURROUNDING_SPACE = r"^\s+|\s+$"
@@ -39,3 +41,6 @@ def clean_name(name: Column | str) -> Column:
 def name_key(name: Column | str) -> Column:
     """Comparison key of a name: cleaned and lower-cased."""
     return F.lower(clean_name(name))
+
+
+ship_with_tasks(__name__)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitrend.plans import countries, dashboard, ingest, quality, totals, world
+from epitrend.plans import countries, dashboard, export, ingest, quality, totals, trends, world
 from epitrend.sources.tables import (
     extract_lines,
     read_country_aliases,
@@ -245,3 +245,27 @@ def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.clean_observations(
         read_observations(spark, tables_dir), read_country_aliases(spark, tables_dir)
     )
+
+
+def location_series_monotone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.location_series_monotone(read_observations(spark, tables_dir))
+
+
+def approx_locations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.approx_locations_per_day(read_observations(spark, tables_dir))
+
+
+def approx_cfr_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.approx_cfr_quantiles_by_month(read_observations(spark, tables_dir))
+
+
+def country_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.country_growth_trend(read_observations(spark, tables_dir))
+
+
+def forecast_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.forecast_new_cases(read_observations(spark, tables_dir))
+
+
+def export_report_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.export_report_extracts(read_observations(spark, tables_dir))
