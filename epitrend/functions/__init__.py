@@ -3,6 +3,9 @@
 from epitrend.functions.csvline import split_csv_fields
 from epitrend.functions.names import clean_name, name_key, nfc
 from epitrend.functions.numbers import (
+    cast_numeric,
+    difference,
+    floor_count,
     is_whole_int32,
     null_to_zero,
     read_double,
@@ -24,6 +27,9 @@ __all__ = [
     "ISO_MONTH",
     "MONTH_LABEL",
     "UPDATE_FORMATS",
+    "cast_numeric",
+    "difference",
+    "floor_count",
     "clean_name",
     "format_ratio",
     "is_whole_int32",

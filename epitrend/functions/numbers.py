@@ -44,3 +44,20 @@ def null_to_zero(x: Column | str) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double; NULL when either is NULL or den is 0."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def floor_count(x: Column | str) -> Column:
+    """FLOOR of a count: an integer stays the same value, widened to bigint."""
+    return F.floor(_col(x)).cast("bigint")
+
+
+def cast_numeric(text: Column | str, type_name: str = "double") -> Column:
+    """Text to 'double' or a whole type ('int', 'bigint'); unreadable text becomes NULL."""
+    if type_name == "double":
+        return read_double(text)
+    return read_double(text).try_cast(type_name)
+
+
+def difference(a: Column | str, b: Column | str) -> Column:
+    """a - b; NULL when either is NULL."""
+    return _col(a) - _col(b)
