@@ -8,8 +8,21 @@ from pyspark.sql import functions as F
 # The three forms LastUpdate is published in.
 UPDATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss")
 
+# The shape of each form, so a value is parsed only with the pattern it can match.
+_SHAPES = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$",
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+)
+
 
 def parse_update_time(text: Column | str) -> Column:
-    """LastUpdate as a timestamp, trying each published form; NULL when none fits."""
+    """LastUpdate as a timestamp in one of the published forms; NULL when none fits.
+
+    Each value is first matched against the shape of each form and parsed only
+    with the form it has, so no row pays for failed parse attempts.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in UPDATE_FORMATS])
+    return F.coalesce(
+        *[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt))) for shape, fmt in zip(_SHAPES, UPDATE_FORMATS)]
+    )

@@ -206,7 +206,7 @@ def world_daily_totals_carried(obs: DataFrame) -> DataFrame:
             .groupBy(DATE)
             .agg(F.sum("step").alias(f"step_{m}"))
         )
-    reporting = dated.groupBy(DATE).agg(F.count_distinct(F.struct(*LOCATION)).alias("Reporting"))
+    reporting = peaks.groupBy(DATE).agg(F.count(F.lit(1)).alias("Reporting"))
     bounds = dated.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias(DATE))
     days = (
