@@ -118,7 +118,7 @@ def target_candidates(target: DataFrame) -> DataFrame:
         F.col("SNo").cast("bigint").alias("o2"),
         *PAYLOAD,
         F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("timestamp").alias("landed_at"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
     )
 
 
@@ -175,7 +175,7 @@ LOCATION_DAY_SCHEMA = T.StructType(
         T.StructField(RECOVERED, T.IntegerType()),
         T.StructField("FromUpdate", T.BooleanType()),
         T.StructField("file_name", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("SNo", T.LongType()),
         T.StructField(DATE, T.DateType()),

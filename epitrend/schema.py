@@ -41,7 +41,9 @@ LINES_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType(), False),
         T.StructField("line_no", T.LongType(), False),
         T.StructField("line", T.StringType(), False),
-        T.StructField("landed_at", T.TimestampType(), False),
+        # Landing times are wall-clock times without a zone, so dates taken from
+        # them do not move with the session time zone.
+        T.StructField("landed_at", T.TimestampNTZType(), False),
     ]
 )
 
