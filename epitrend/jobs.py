@@ -11,142 +11,137 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitrend.plans import countries, dashboard, export, ingest, quality, totals, trends, world
-from epitrend.sources.tables import (
-    extract_lines,
-    read_country_aliases,
-    read_observation_lines,
-    read_observations,
-    read_report_extracts,
-)
+from epitrend.plans import countries, dashboard, export, ingest, primitives, quality, totals, trends, world
+from epitrend.sources import tables as stored
+from epitrend.sources.csv_files import register_views as register_named_views
 
 
 def location_month_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.location_month_peaks(read_observations(spark, tables_dir))
+    return world.location_month_peaks(stored.read_observations(spark, tables_dir))
 
 
 def world_monthly_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.world_monthly_cumulative(read_observations(spark, tables_dir))
+    return world.world_monthly_cumulative(stored.read_observations(spark, tables_dir))
 
 
 def world_monthly_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.world_monthly_previous(read_observations(spark, tables_dir))
+    return world.world_monthly_previous(stored.read_observations(spark, tables_dir))
 
 
 def world_monthly_cfr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.world_monthly_cfr(read_observations(spark, tables_dir))
+    return world.world_monthly_cfr(stored.read_observations(spark, tables_dir))
 
 
 def monthly_total_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.monthly_total_cases(read_observations(spark, tables_dir))
+    return world.monthly_total_cases(stored.read_observations(spark, tables_dir))
 
 
 def monthly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.monthly_new_cases(read_observations(spark, tables_dir))
+    return world.monthly_new_cases(stored.read_observations(spark, tables_dir))
 
 
 def monthly_new_cases_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.monthly_new_cases_chronological(read_observations(spark, tables_dir))
+    return world.monthly_new_cases_chronological(stored.read_observations(spark, tables_dir))
 
 
 def top_days_by_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.top_days_by_new_cases(read_observations(spark, tables_dir))
+    return world.top_days_by_new_cases(stored.read_observations(spark, tables_dir))
 
 
 def world_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.world_daily_new_cases(read_observations(spark, tables_dir))
+    return world.world_daily_new_cases(stored.read_observations(spark, tables_dir))
 
 
 def world_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.world_daily_totals(read_observations(spark, tables_dir))
+    return world.world_daily_totals(stored.read_observations(spark, tables_dir))
 
 
 def world_daily_totals_carried(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.world_daily_totals_carried(read_observations(spark, tables_dir))
+    return world.world_daily_totals_carried(stored.read_observations(spark, tables_dir))
 
 
 def worldwide_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return world.worldwide_cases(read_observations(spark, tables_dir))
+    return world.worldwide_cases(stored.read_observations(spark, tables_dir))
 
 
 def total_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.total_deaths(read_observations(spark, tables_dir))
+    return totals.total_deaths(stored.read_observations(spark, tables_dir))
 
 
 def worldwide_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.worldwide_deaths(read_observations(spark, tables_dir))
+    return totals.worldwide_deaths(stored.read_observations(spark, tables_dir))
 
 
 def total_recovered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.total_recovered(read_observations(spark, tables_dir))
+    return totals.total_recovered(stored.read_observations(spark, tables_dir))
 
 
 def raw_confirmed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.raw_confirmed_sum(read_observations(spark, tables_dir))
+    return totals.raw_confirmed_sum(stored.read_observations(spark, tables_dir))
 
 
 def recovered_by_country_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.recovered_by_country_peak(read_observations(spark, tables_dir))
+    return totals.recovered_by_country_peak(stored.read_observations(spark, tables_dir))
 
 
 def top_countries_by_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.top_countries_by_deaths(read_observations(spark, tables_dir))
+    return countries.top_countries_by_deaths(stored.read_observations(spark, tables_dir))
 
 
 def top_countries_by_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.top_countries_by_cases(read_observations(spark, tables_dir))
+    return countries.top_countries_by_cases(stored.read_observations(spark, tables_dir))
 
 
 def top_location_by_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.top_location_by_cases(read_observations(spark, tables_dir))
+    return countries.top_location_by_cases(stored.read_observations(spark, tables_dir))
 
 
 def cfr_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.cfr_by_country(read_observations(spark, tables_dir))
+    return countries.cfr_by_country(stored.read_observations(spark, tables_dir))
 
 
 def cfr_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.cfr_by_country_month(read_observations(spark, tables_dir))
+    return countries.cfr_by_country_month(stored.read_observations(spark, tables_dir))
 
 
 def recovery_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.recovery_rate_by_country(read_observations(spark, tables_dir))
+    return countries.recovery_rate_by_country(stored.read_observations(spark, tables_dir))
 
 
 def location_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.location_peaks(read_observations(spark, tables_dir))
+    return countries.location_peaks(stored.read_observations(spark, tables_dir))
 
 
 def country_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.country_daily_totals(read_observations(spark, tables_dir))
+    return countries.country_daily_totals(stored.read_observations(spark, tables_dir))
 
 
 def country_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.country_daily_new_cases(read_observations(spark, tables_dir))
+    return countries.country_daily_new_cases(stored.read_observations(spark, tables_dir))
 
 
 def country_monthly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.country_monthly_new_cases(read_observations(spark, tables_dir))
+    return countries.country_monthly_new_cases(stored.read_observations(spark, tables_dir))
 
 
 def country_rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.country_rolling_average(read_observations(spark, tables_dir))
+    return countries.country_rolling_average(stored.read_observations(spark, tables_dir))
 
 
 def country_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.country_milestones(read_observations(spark, tables_dir))
+    return countries.country_milestones(stored.read_observations(spark, tables_dir))
 
 
 def country_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.country_peak_day(read_observations(spark, tables_dir))
+    return countries.country_peak_day(stored.read_observations(spark, tables_dir))
 
 
 def monthly_country_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries.monthly_country_ranking(read_observations(spark, tables_dir))
+    return countries.monthly_country_ranking(stored.read_observations(spark, tables_dir))
 
 
 def _extract(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return extract_lines(read_report_extracts(spark, tables_dir), name)
+    return stored.extract_lines(stored.read_report_extracts(spark, tables_dir), name)
 
 
 def country_cfr_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,78 +189,185 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_observation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_observation_files(read_observation_lines(spark, tables_dir))
+    return ingest.ingest_observation_files(stored.read_observation_lines(spark, tables_dir))
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.quarantine_malformed_lines(read_observation_lines(spark, tables_dir))
+    return ingest.quarantine_malformed_lines(stored.read_observation_lines(spark, tables_dir))
 
 
 def late_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.late_file_audit(read_observation_lines(spark, tables_dir))
+    return ingest.late_file_audit(stored.read_observation_lines(spark, tables_dir))
 
 
 def merge_daily_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.merge_daily_updates(
-        read_observations(spark, tables_dir), read_observation_lines(spark, tables_dir)
+        stored.read_observations(spark, tables_dir), stored.read_observation_lines(spark, tables_dir)
     )
 
 
 def refresh_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.refresh_monthly_totals(
-        read_observations(spark, tables_dir), read_observation_lines(spark, tables_dir)
+        stored.read_observations(spark, tables_dir), stored.read_observation_lines(spark, tables_dir)
     )
 
 
 def downward_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.downward_corrections(read_observations(spark, tables_dir))
+    return quality.downward_corrections(stored.read_observations(spark, tables_dir))
 
 
 def conflicting_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.conflicting_snapshots(read_observations(spark, tables_dir))
+    return quality.conflicting_snapshots(stored.read_observations(spark, tables_dir))
 
 
 def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.country_name_variants(read_observations(spark, tables_dir))
+    return quality.country_name_variants(stored.read_observations(spark, tables_dir))
 
 
 def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.reporting_gaps(read_observations(spark, tables_dir))
+    return quality.reporting_gaps(stored.read_observations(spark, tables_dir))
 
 
 def daily_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.daily_quality_profile(read_observations(spark, tables_dir))
+    return quality.daily_quality_profile(stored.read_observations(spark, tables_dir))
 
 
 def dedupe_location_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dedupe_location_days(read_observations(spark, tables_dir))
+    return quality.dedupe_location_days(stored.read_observations(spark, tables_dir))
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.clean_observations(
-        read_observations(spark, tables_dir), read_country_aliases(spark, tables_dir)
+        stored.read_observations(spark, tables_dir), stored.read_country_aliases(spark, tables_dir)
     )
 
 
 def location_series_monotone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.location_series_monotone(read_observations(spark, tables_dir))
+    return trends.location_series_monotone(stored.read_observations(spark, tables_dir))
 
 
 def approx_locations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.approx_locations_per_day(read_observations(spark, tables_dir))
+    return trends.approx_locations_per_day(stored.read_observations(spark, tables_dir))
 
 
 def approx_cfr_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.approx_cfr_quantiles_by_month(read_observations(spark, tables_dir))
+    return trends.approx_cfr_quantiles_by_month(stored.read_observations(spark, tables_dir))
 
 
 def country_growth_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.country_growth_trend(read_observations(spark, tables_dir))
+    return trends.country_growth_trend(stored.read_observations(spark, tables_dir))
 
 
 def forecast_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.forecast_new_cases(read_observations(spark, tables_dir))
+    return trends.forecast_new_cases(stored.read_observations(spark, tables_dir))
 
 
 def export_report_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export.export_report_extracts(read_observations(spark, tables_dir))
+    return export.export_report_extracts(stored.read_observations(spark, tables_dir))
+
+
+def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.read_observations(spark, tables_dir)
+
+
+def read_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table with the fixed eight-column schema."""
+    return stored.read_observations(spark, tables_dir)
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table registered as a view and read back through SQL."""
+    register_named_views(spark, {"observations": stored.read_observations(spark, tables_dir)})
+    return spark.sql("SELECT * FROM observations")
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.projected(_obs(spark, tables_dir))
+
+
+def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.with_active(_obs(spark, tables_dir))
+
+
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.one_country(_obs(spark, tables_dir))
+
+
+def filter_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.high_fatality_rows(_obs(spark, tables_dir))
+
+
+def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.dated_rows(_obs(spark, tables_dir))
+
+
+def cte_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.large_rows_of_country(_obs(spark, tables_dir))
+
+
+def peak_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.location_counter_peaks(_obs(spark, tables_dir))
+
+
+def peak_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.location_month_counter_peaks(_obs(spark, tables_dir))
+
+
+def sum_to_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.country_peak_sums(_obs(spark, tables_dir))
+
+
+def grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.world_peak_confirmed(_obs(spark, tables_dir))
+
+
+def latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.location_latest_confirmed(_obs(spark, tables_dir))
+
+
+def ratio_of_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.country_peak_ratio(_obs(spark, tables_dir))
+
+
+def with_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.world_monthly_with_previous(_obs(spark, tables_dir))
+
+
+def increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.world_monthly_increments(_obs(spark, tables_dir))
+
+
+def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.sorted_location_peaks(_obs(spark, tables_dir))
+
+
+def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.top_locations(_obs(spark, tables_dir))
+
+
+def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.latest_rows(_obs(spark, tables_dir))
+
+
+def period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.day_labels(_obs(spark, tables_dir))
+
+
+def floor_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.floored_location_peaks(_obs(spark, tables_dir))
+
+
+def null_to_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.zero_filled(_obs(spark, tables_dir))
+
+
+def cast_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.typed_extract(_extract(spark, tables_dir, "country_month_cfr.csv"))
+
+
+def arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.world_monthly_ratio(_obs(spark, tables_dir))
+
+
+def format_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.formatted_country_ratio(_obs(spark, tables_dir))
