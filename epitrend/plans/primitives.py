@@ -31,7 +31,7 @@ from epitrend.operators.relational import (
     project_alias,
 )
 from epitrend.operators.windows import increments, with_previous
-from epitrend.plans.world import world_monthly_cumulative
+from epitrend.plans.world import world_monthly_totals
 from epitrend.schema import (
     CONFIRMED,
     COUNTERS,
@@ -114,12 +114,12 @@ def country_peak_ratio(obs: DataFrame) -> DataFrame:
 
 def world_monthly_with_previous(obs: DataFrame) -> DataFrame:
     """Monthly world totals with each measure's next smaller value (0 when none)."""
-    return with_previous(world_monthly_cumulative(obs), "Month", ["totCumCases", "totCumDeaths"])
+    return with_previous(world_monthly_totals(obs), "Month", ["totCumCases", "totCumDeaths"])
 
 
 def world_monthly_increments(obs: DataFrame) -> DataFrame:
     """Monthly world totals turned into increments over the next smaller value."""
-    return increments(world_monthly_cumulative(obs), "Month", ["totCumCases", "totCumDeaths"])
+    return increments(world_monthly_totals(obs), "Month", ["totCumCases", "totCumDeaths"])
 
 
 def sorted_location_peaks(obs: DataFrame) -> DataFrame:

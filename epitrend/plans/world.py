@@ -32,13 +32,26 @@ def location_month_peaks(obs: DataFrame) -> DataFrame:
     ).agg(F.max(CONFIRMED).alias("maxCases"), F.max(DEATHS).alias("maxDeaths"))
 
 
+def world_monthly_totals(obs: DataFrame) -> DataFrame:
+    """Location month peaks summed per month (NULL month one group), unordered."""
+    return location_month_peaks(obs).groupBy("Month").agg(
+        F.sum("maxCases").alias("totCumCases"), F.sum("maxDeaths").alias("totCumDeaths")
+    )
+
+
 def world_monthly_cumulative(obs: DataFrame) -> DataFrame:
     """Location month peaks summed per month (NULL month one group), ascending by month."""
-    peaks = location_month_peaks(obs)
-    return (
-        peaks.groupBy("Month")
-        .agg(F.sum("maxCases").alias("totCumCases"), F.sum("maxDeaths").alias("totCumDeaths"))
-        .orderBy(F.col("Month").asc_nulls_first())
+    return world_monthly_totals(obs).orderBy(F.col("Month").asc_nulls_first())
+
+
+def _with_previous_months(obs: DataFrame) -> DataFrame:
+    totals = world_monthly_totals(obs)
+    return totals.select(
+        "Month",
+        "totCumCases",
+        null_to_zero(previous_by_value("totCumCases", "Month")).cast("bigint").alias("prevMonthCases"),
+        "totCumDeaths",
+        null_to_zero(previous_by_value("totCumDeaths", "Month")).cast("bigint").alias("prevMonthDeaths"),
     )
 
 
@@ -49,19 +62,12 @@ def world_monthly_previous(obs: DataFrame) -> DataFrame:
     each measure in its own window, so it is not the previous calendar month when
     a total falls.
     """
-    totals = world_monthly_cumulative(obs)
-    return totals.select(
-        "Month",
-        "totCumCases",
-        null_to_zero(previous_by_value("totCumCases", "Month")).cast("bigint").alias("prevMonthCases"),
-        "totCumDeaths",
-        null_to_zero(previous_by_value("totCumDeaths", "Month")).cast("bigint").alias("prevMonthDeaths"),
-    ).orderBy(F.col("Month").asc_nulls_first())
+    return _with_previous_months(obs).orderBy(F.col("Month").asc_nulls_first())
 
 
 def world_monthly_cfr(obs: DataFrame) -> DataFrame:
     """New cases, new deaths and their ratio per month, the ratio as two-decimal text."""
-    prev = world_monthly_previous(obs)
+    prev = _with_previous_months(obs)
     new_cases = F.col("totCumCases") - F.col("prevMonthCases")
     new_deaths = F.col("totCumDeaths") - F.col("prevMonthDeaths")
     return prev.select(
