@@ -1,6 +1,7 @@
 """Sources and sinks: stored tables, CSV files, delivered report lines and extracts."""
 
 from epitrend.sources.csv_files import (
+    read_delivered_files,
     load_table,
     read_extract,
     read_observations_csv,
@@ -23,6 +24,7 @@ __all__ = [
     "load_table",
     "parse_record",
     "read_country_aliases",
+    "read_delivered_files",
     "read_extract",
     "read_observation_lines",
     "read_observations",
