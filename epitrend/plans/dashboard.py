@@ -29,11 +29,15 @@ def country_cfr_trend(lines: DataFrame, country: str = "Junbarnevesh") -> DataFr
     ).orderBy(F.col("Month").asc_nulls_first())
 
 
-def month_cfr_ranking(lines: DataFrame, month: str = "8-2020", min_cfr: float = 0.01) -> DataFrame:
-    """Countries whose ratio in one month is strictly above the threshold, highest first."""
+def _months_above(lines: DataFrame, month: str, min_cfr: float) -> DataFrame:
     cfr = read_double("_c2")
     kept = filter_threshold(lines, cfr, min_cfr, pred=F.col("_c1") == F.lit(month))
-    return kept.select(F.col("_c0").alias("Country"), cfr.alias("cfr")).orderBy(
+    return kept.select(F.col("_c0").alias("Country"), cfr.alias("cfr"))
+
+
+def month_cfr_ranking(lines: DataFrame, month: str = "8-2020", min_cfr: float = 0.01) -> DataFrame:
+    """Countries whose ratio in one month is strictly above the threshold, highest first."""
+    return _months_above(lines, month, min_cfr).orderBy(
         F.col("cfr").desc_nulls_last(), F.col("Country").asc_nulls_first()
     )
 
@@ -44,7 +48,7 @@ def country_cfr_lookup(
     """One country's row of the month ranking; empty at or below the threshold."""
     return cte_filter(
         lines,
-        lambda df: month_cfr_ranking(df, month, min_cfr),
+        lambda df: _months_above(df, month, min_cfr),
         lambda ranked: filter_equals(ranked, "Country", country),
     )
 
