@@ -20,12 +20,16 @@ from epitrend.plans.totals import country_peak_deaths
 from epitrend.schema import CONFIRMED, COUNTRY, DATE, DEATHS, LOCATION, PROVINCE, RECOVERED
 
 
-def top_countries_by_deaths(obs: DataFrame, n: int | None = 5) -> DataFrame:
-    """Countries by the sum of their locations' peak deaths, largest first; ties by name."""
-    return top_k(country_peak_deaths(obs), "MaxDeaths", n, ties=[COUNTRY])
+def top_countries_by_deaths(obs: DataFrame, n: int | None = 5, ordered: bool = True) -> DataFrame:
+    """Countries by the sum of their locations' peak deaths, largest first; ties by name.
+
+    With ``n=None`` and ``ordered=False`` every country is returned unsorted.
+    """
+    totals = country_peak_deaths(obs)
+    return totals if n is None and not ordered else top_k(totals, "MaxDeaths", n, ties=[COUNTRY])
 
 
-def top_countries_by_cases(obs: DataFrame, n: int | None = 20) -> DataFrame:
+def top_countries_by_cases(obs: DataFrame, n: int | None = 20, ordered: bool = True) -> DataFrame:
     """Countries by confirmed cases on each country's own latest reporting day.
 
     Locations silent on that day do not count. A country without a dated row
@@ -34,7 +38,7 @@ def top_countries_by_cases(obs: DataFrame, n: int | None = 20) -> DataFrame:
     peaks = peak_by_period(obs, LOCATION, DATE, "day", [CONFIRMED], period=DATE)
     per_day = peaks.groupBy(COUNTRY, DATE).agg(F.sum(CONFIRMED).alias("Cases"))
     latest = latest_by_key(per_day, [COUNTRY], DATE, ["Cases"]).select(COUNTRY, "Cases")
-    return top_k(latest, "Cases", n, ties=[COUNTRY])
+    return latest if n is None and not ordered else top_k(latest, "Cases", n, ties=[COUNTRY])
 
 
 def top_location_by_cases(obs: DataFrame, n: int | None = 1) -> DataFrame:
@@ -44,17 +48,19 @@ def top_location_by_cases(obs: DataFrame, n: int | None = 1) -> DataFrame:
     return ranked.select(COUNTRY, F.col("MaxConfirmed").cast("bigint").alias("MaxConfirmed"))
 
 
-def cfr_by_country(obs: DataFrame) -> DataFrame:
+def cfr_by_country(obs: DataFrame, ordered: bool = True) -> DataFrame:
     """Largest Deaths over largest Confirmed per country, highest first.
 
     The two maxima may come from different provinces and days; provinces are not
     summed, so this is not deaths over the country's total cases.
     """
     ratios = ratio_of_peaks(obs, [COUNTRY], DEATHS, CONFIRMED, "country_mortality_rate")
+    if not ordered:
+        return ratios
     return ratios.orderBy(F.col("country_mortality_rate").desc_nulls_last(), F.col(COUNTRY).asc_nulls_first())
 
 
-def cfr_by_country_month(obs: DataFrame, chronological: bool = False) -> DataFrame:
+def cfr_by_country_month(obs: DataFrame, chronological: bool = False, ordered: bool = True) -> DataFrame:
     """Cumulative case fatality ratio per country and calendar month, labelled 'M-yyyy'.
 
     Rows sort by country, then by the label as text ('1-2021' before '10-2020'),
@@ -65,6 +71,8 @@ def cfr_by_country_month(obs: DataFrame, chronological: bool = False) -> DataFra
         "country_mortality_rate",
     )
     labelled = ratios.withColumn("Month", period_label("MonthStart", MONTH_LABEL))
+    if not ordered:
+        return labelled.select(COUNTRY, "Month", "country_mortality_rate")
     second = "MonthStart" if chronological else "Month"
     return labelled.orderBy(F.col(COUNTRY).asc_nulls_first(), F.col(second).asc_nulls_first()).select(
         COUNTRY, "Month", "country_mortality_rate"

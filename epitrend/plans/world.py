@@ -65,19 +65,18 @@ def world_monthly_previous(obs: DataFrame) -> DataFrame:
     return _with_previous_months(obs).orderBy(F.col("Month").asc_nulls_first())
 
 
-def world_monthly_cfr(obs: DataFrame) -> DataFrame:
+def world_monthly_cfr(obs: DataFrame, ordered: bool = True) -> DataFrame:
     """New cases, new deaths and their ratio per month, the ratio as two-decimal text."""
     prev = _with_previous_months(obs)
     new_cases = F.col("totCumCases") - F.col("prevMonthCases")
     new_deaths = F.col("totCumDeaths") - F.col("prevMonthDeaths")
-    return prev.select(
-        "Month", new_cases.alias("newCases"), new_deaths.alias("newDeaths")
-    ).select(
+    out = prev.select("Month", new_cases.alias("newCases"), new_deaths.alias("newDeaths")).select(
         "Month",
         "newCases",
         "newDeaths",
         format_ratio(safe_ratio("newDeaths", "newCases")).alias("CFR"),
-    ).orderBy(F.col("Month").asc_nulls_first())
+    )
+    return out.orderBy(F.col("Month").asc_nulls_first()) if ordered else out
 
 
 def _monthly_confirmed(obs: DataFrame) -> DataFrame:
@@ -86,16 +85,17 @@ def _monthly_confirmed(obs: DataFrame) -> DataFrame:
     return peaks.groupBy("MonthStart").agg(F.sum(CONFIRMED).alias("CumulativeMonthlyCases"))
 
 
-def monthly_total_cases(obs: DataFrame) -> DataFrame:
+def monthly_total_cases(obs: DataFrame, ordered: bool = True) -> DataFrame:
     """World cumulative confirmed per 'M-yyyy' month, ascending by value, ties by calendar month."""
-    return (
-        _monthly_confirmed(obs)
-        .orderBy(F.col("CumulativeMonthlyCases").asc_nulls_first(), F.col("MonthStart").asc_nulls_first())
-        .select(period_label("MonthStart", MONTH_LABEL).alias("Month"), "CumulativeMonthlyCases")
-    )
+    monthly = _monthly_confirmed(obs)
+    if ordered:
+        monthly = monthly.orderBy(
+            F.col("CumulativeMonthlyCases").asc_nulls_first(), F.col("MonthStart").asc_nulls_first()
+        )
+    return monthly.select(period_label("MonthStart", MONTH_LABEL).alias("Month"), "CumulativeMonthlyCases")
 
 
-def monthly_new_cases(obs: DataFrame, order: str = "value") -> DataFrame:
+def monthly_new_cases(obs: DataFrame, order: str = "value", ordered: bool = True) -> DataFrame:
     """World new cases per month.
 
     ``order='value'``: the step from the next smaller monthly total (never negative,
@@ -116,11 +116,10 @@ def monthly_new_cases(obs: DataFrame, order: str = "value") -> DataFrame:
         if order == "value"
         else [F.col("MonthStart").asc_nulls_first()]
     )
-    return (
-        monthly.select("MonthStart", cum, new.alias("NewCases"))
-        .orderBy(*ordering)
-        .select(period_label("MonthStart", MONTH_LABEL).alias("Month"), "NewCases")
-    )
+    stepped = monthly.select("MonthStart", cum, new.alias("NewCases"))
+    if ordered:
+        stepped = stepped.orderBy(*ordering)
+    return stepped.select(period_label("MonthStart", MONTH_LABEL).alias("Month"), "NewCases")
 
 
 def monthly_new_cases_chronological(obs: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ def world_daily_confirmed(obs: DataFrame, keep_null_dates: bool = True) -> DataF
     return peaks.groupBy(DATE).agg(F.sum(CONFIRMED).alias("TotalConfirmed"))
 
 
-def top_days_by_new_cases(obs: DataFrame, n: int | None = 10) -> DataFrame:
+def top_days_by_new_cases(obs: DataFrame, n: int | None = 10, ordered: bool = True) -> DataFrame:
     """Days with the largest world increase in confirmed cases.
 
     The increase is the step from the next smaller daily world total (ties by
@@ -144,7 +143,8 @@ def top_days_by_new_cases(obs: DataFrame, n: int | None = 10) -> DataFrame:
     """
     daily = world_daily_confirmed(obs)
     new = F.col("TotalConfirmed") - null_to_zero(previous_by_value("TotalConfirmed", DATE))
-    ranked = top_k(daily.select(DATE, new.alias("NewCases")), "NewCases", n, ties=[DATE])
+    stepped = daily.select(DATE, new.alias("NewCases"))
+    ranked = stepped if n is None and not ordered else top_k(stepped, "NewCases", n, ties=[DATE])
     return ranked.select(period_label(DATE, DAY_LABEL).alias("Day"), "NewCases")
 
 
