@@ -18,7 +18,13 @@ from epitrend.operators.relational import (
     filter_threshold,
     project_alias,
 )
-from epitrend.operators.windows import change_since_previous, increments, previous_by_value, with_previous
+from epitrend.operators.windows import (
+    change_since_previous,
+    increments,
+    previous_by_value,
+    previous_value,
+    with_previous,
+)
 
 __all__ = [
     "change_since_previous",
@@ -35,6 +41,7 @@ __all__ = [
     "peak_by_period",
     "period_key",
     "previous_by_value",
+    "previous_value",
     "project_alias",
     "ratio_of_peaks",
     "sort_rows",

@@ -30,6 +30,15 @@ def previous_by_value(measure: str, period: str) -> Column:
     return F.lag(measure).over(w)
 
 
+def previous_value(measure: str, period: str, order: str = "value") -> Column:
+    """The measure of the row just before: by value (ties by period) or by period ('time')."""
+    if order == "value":
+        return previous_by_value(measure, period)
+    if order == "time":
+        return F.lag(measure).over(Window.orderBy(F.col(period).asc_nulls_first()))
+    raise ValueError(f"unknown order {order!r}")
+
+
 def with_previous(df: DataFrame, period: str, measures: Sequence[str], order: str = "value") -> DataFrame:
     """Add ``prev_<measure>`` per measure, 0 when missing or NULL.
 
@@ -38,12 +47,7 @@ def with_previous(df: DataFrame, period: str, measures: Sequence[str], order: st
     """
     out = df
     for m in _keys(measures):
-        if order == "value":
-            prev = previous_by_value(m, period)
-        elif order == "time":
-            prev = F.lag(m).over(Window.orderBy(F.col(period).asc_nulls_first()))
-        else:
-            raise ValueError(f"unknown order {order!r}")
+        prev = previous_value(m, period, order)
         out = out.withColumn(f"prev_{m}", F.coalesce(prev, F.lit(0)).cast("bigint"))
     return out
 

@@ -18,15 +18,21 @@ from epitrend.operators.ordering import top_k
 from epitrend.operators.relational import cte_filter, filter_equals, filter_not_null, filter_threshold
 
 
-def country_cfr_trend(lines: DataFrame, country: str = "Junbarnevesh") -> DataFrame:
+def country_cfr_trend(
+    lines: DataFrame, country: str = "Junbarnevesh", chronological: bool = False
+) -> DataFrame:
     """One country's monthly ratios from the country-month extract, a missing ratio shown as 0.
 
-    Months sort as text, as the labels are written ('10-2020' before '2-2020').
+    Months sort as text, as the labels are written ('10-2020' before '2-2020'),
+    or by calendar month when ``chronological``.
     """
     rows = filter_equals(lines, "_c0", country)
-    return rows.select(
+    typed = rows.select(
         F.col("_c1").alias("Month"), read_double(F.coalesce(F.col("_c2"), F.lit("0"))).alias("cfr")
-    ).orderBy(F.col("Month").asc_nulls_first())
+    )
+    if chronological:
+        return typed.orderBy(F.try_to_date(F.col("Month"), "M-yyyy").asc_nulls_first(), "Month")
+    return typed.orderBy(F.col("Month").asc_nulls_first())
 
 
 def _months_above(lines: DataFrame, month: str, min_cfr: float) -> DataFrame:

@@ -17,7 +17,7 @@ from epitrend.functions.numbers import null_to_zero, safe_ratio
 from epitrend.functions.periods import DAY_LABEL, ISO_MONTH, MONTH_LABEL, month_start, period_label
 from epitrend.operators.aggregates import peak_by_period
 from epitrend.operators.ordering import top_k
-from epitrend.operators.windows import change_since_previous, previous_by_value
+from epitrend.operators.windows import change_since_previous, previous_value
 from epitrend.schema import CONFIRMED, COUNTRY, DATE, DEATHS, LOCATION, PROVINCE, RECOVERED
 
 
@@ -44,30 +44,34 @@ def world_monthly_cumulative(obs: DataFrame) -> DataFrame:
     return world_monthly_totals(obs).orderBy(F.col("Month").asc_nulls_first())
 
 
-def _with_previous_months(obs: DataFrame) -> DataFrame:
+def _with_previous_months(obs: DataFrame, order: str) -> DataFrame:
     totals = world_monthly_totals(obs)
     return totals.select(
         "Month",
         "totCumCases",
-        null_to_zero(previous_by_value("totCumCases", "Month")).cast("bigint").alias("prevMonthCases"),
+        null_to_zero(previous_value("totCumCases", "Month", order)).cast("bigint").alias("prevMonthCases"),
         "totCumDeaths",
-        null_to_zero(previous_by_value("totCumDeaths", "Month")).cast("bigint").alias("prevMonthDeaths"),
+        null_to_zero(previous_value("totCumDeaths", "Month", order)).cast("bigint").alias("prevMonthDeaths"),
     )
 
 
-def world_monthly_previous(obs: DataFrame) -> DataFrame:
+def world_monthly_previous(obs: DataFrame, order: str = "value") -> DataFrame:
     """Monthly world totals with each measure's previous value, 0 when missing.
 
-    "Previous" is the next smaller value of that same measure (ties by month),
-    each measure in its own window, so it is not the previous calendar month when
-    a total falls.
+    With ``order='value'`` "previous" is the next smaller value of that same
+    measure (ties by month), each measure in its own window, so it is not the
+    previous calendar month when a total falls; ``order='time'`` takes the
+    previous calendar month.
     """
-    return _with_previous_months(obs).orderBy(F.col("Month").asc_nulls_first())
+    return _with_previous_months(obs, order).orderBy(F.col("Month").asc_nulls_first())
 
 
-def world_monthly_cfr(obs: DataFrame, ordered: bool = True) -> DataFrame:
-    """New cases, new deaths and their ratio per month, the ratio as two-decimal text."""
-    prev = _with_previous_months(obs)
+def world_monthly_cfr(obs: DataFrame, ordered: bool = True, order: str = "value") -> DataFrame:
+    """New cases, new deaths and their ratio per month, the ratio as two-decimal text.
+
+    New values are steps from the previous value as in :func:`world_monthly_previous`.
+    """
+    prev = _with_previous_months(obs, order)
     new_cases = F.col("totCumCases") - F.col("prevMonthCases")
     new_deaths = F.col("totCumDeaths") - F.col("prevMonthDeaths")
     out = prev.select("Month", new_cases.alias("newCases"), new_deaths.alias("newDeaths")).select(
@@ -134,15 +138,18 @@ def world_daily_confirmed(obs: DataFrame, keep_null_dates: bool = True) -> DataF
     return peaks.groupBy(DATE).agg(F.sum(CONFIRMED).alias("TotalConfirmed"))
 
 
-def top_days_by_new_cases(obs: DataFrame, n: int | None = 10, ordered: bool = True) -> DataFrame:
+def top_days_by_new_cases(
+    obs: DataFrame, n: int | None = 10, ordered: bool = True, order: str = "value"
+) -> DataFrame:
     """Days with the largest world increase in confirmed cases.
 
-    The increase is the step from the next smaller daily world total (ties by
-    date, NULLs first), so it is never negative. Ties in the result go to the
-    earlier date.
+    With ``order='value'`` the increase is the step from the next smaller daily
+    world total (ties by date, NULLs first), so it is never negative;
+    ``order='time'`` takes the change from the previous reported day. Ties in
+    the result go to the earlier date.
     """
     daily = world_daily_confirmed(obs)
-    new = F.col("TotalConfirmed") - null_to_zero(previous_by_value("TotalConfirmed", DATE))
+    new = F.col("TotalConfirmed") - null_to_zero(previous_value("TotalConfirmed", DATE, order))
     stepped = daily.select(DATE, new.alias("NewCases"))
     ranked = stepped if n is None and not ordered else top_k(stepped, "NewCases", n, ties=[DATE])
     return ranked.select(period_label(DATE, DAY_LABEL).alias("Day"), "NewCases")
