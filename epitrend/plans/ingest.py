@@ -262,11 +262,13 @@ def refresh_stored_monthly_totals(
     recomputation. A re-run without new lines rewrites nothing.
     """
     touched = materialise(spark, upsert_daily_updates(spark, location_day_path, lines))
-    months = touched.select(period_label(DATE, ISO_MONTH).alias("Month")).distinct()
-    days = read_location_day_table(spark, location_day_path).withColumn(
-        "Month", period_label(DATE, ISO_MONTH)
-    )
-    affected = days.join(F.broadcast(months), "Month", "left_semi").drop("Month")
+    # Every day of every touched month (at most 31 per month): joining on the
+    # partition column lets dynamic partition pruning read only those days.
+    month_days = touched.select(
+        F.explode(F.sequence(F.trunc(DATE, "month"), F.last_day(DATE))).alias(DATE)
+    ).distinct()
+    days = read_location_day_table(spark, location_day_path)
+    affected = days.join(F.broadcast(month_days), DATE, "left_semi")
     fresh = world_monthly_totals(affected).select("totCumCases", "totCumDeaths", "Month")
     replace_partitions(materialise(spark, fresh), monthly_path, ["Month"])
     stored = read_or_empty(spark, monthly_path, MONTHLY_SCHEMA)
