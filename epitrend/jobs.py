@@ -371,3 +371,11 @@ def arithmetic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return primitives.formatted_country_ratio(_obs(spark, tables_dir))
+
+
+def country_weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return countries.country_weekly_new_cases(stored.read_observations(spark, tables_dir))
+
+
+def location_reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.location_reporting_lag(stored.read_observations(spark, tables_dir))

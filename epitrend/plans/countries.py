@@ -192,3 +192,25 @@ def monthly_country_ranking(obs: DataFrame, top: int = 10) -> DataFrame:
     w = Window.partitionBy("Month").orderBy(F.col("NewCases").desc())
     ranked = monthly.select("Month", COUNTRY, "NewCases", F.rank().over(w).cast("int").alias("Rank"))
     return ranked.where(F.col("Rank") <= top)
+
+
+def country_weekly_new_cases(obs: DataFrame) -> DataFrame:
+    """Weekly new cases and deaths per country (weeks start on Monday), in calendar order.
+
+    Each location's largest count in the week is summed over the country's
+    locations; the change is taken from the country's previous week present,
+    the first week keeping its whole value. Weekly steps are steadier than daily
+    ones when locations skip days.
+    """
+    dated = obs.where(F.col(DATE).isNotNull())
+    week = F.to_date(F.date_trunc("week", F.col(DATE))).alias("WeekStart")
+    peaks = dated.groupBy(week, *LOCATION).agg(F.max(CONFIRMED).alias("c"), F.max(DEATHS).alias("d"))
+    weekly = peaks.groupBy(COUNTRY, "WeekStart").agg(F.sum("c").alias("CumCases"), F.sum("d").alias("CumDeaths"))
+    return weekly.select(
+        COUNTRY,
+        "WeekStart",
+        "CumCases",
+        change_since_previous(weekly, [COUNTRY], "WeekStart", "CumCases").alias("NewCases"),
+        "CumDeaths",
+        change_since_previous(weekly, [COUNTRY], "WeekStart", "CumDeaths").alias("NewDeaths"),
+    )

@@ -212,3 +212,21 @@ def write_clean_observations(cleaned: DataFrame, path: str) -> None:
     """Write the cleaned table, replacing it on a re-run."""
     cleaned.write.mode("overwrite").parquet(path)
 
+
+
+def location_reporting_lag(obs: DataFrame, late_hours: float = 48.0) -> DataFrame:
+    """Per location, how long after the snapshot day its records were last updated.
+
+    The lag of a row is the time from the start of its ObservationDate to its
+    LastUpdate, in hours; rows without a date or a readable update time are left
+    out. Reports counts such rows, LateReports those later than ``late_hours``.
+    """
+    updated = parse_update_time(LAST_UPDATE)
+    lag = (F.unix_timestamp(updated) - F.unix_timestamp(F.col(DATE).cast("timestamp"))) / 3600.0
+    rows = obs.where(F.col(DATE).isNotNull()).select(*LOCATION, lag.alias("lag")).where(F.col("lag").isNotNull())
+    return rows.groupBy(*LOCATION).agg(
+        F.count(F.lit(1)).alias("Reports"),
+        F.avg("lag").alias("AvgLagHours"),
+        F.max("lag").alias("MaxLagHours"),
+        F.count(F.when(F.col("lag") > late_hours, 1)).alias("LateReports"),
+    )
