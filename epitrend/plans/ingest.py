@@ -52,9 +52,11 @@ def write_observation_table(rows: DataFrame, path: str) -> None:
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
     """Every malformed data line per delivery, unchanged, with the reason it was rejected."""
-    return parsed_lines(lines).where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "landed_at", "line", "reason"
-    )
+    return _rejected(parsed_lines(lines))
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "line", "reason")
 
 
 def report_date(file_name: Column | str) -> Column:
@@ -94,7 +96,11 @@ def _trimmed_key() -> list[Column]:
 
 def update_candidates(lines: DataFrame) -> DataFrame:
     """Well-formed dated lines with a country, shaped for merging: key, order and payload."""
-    good = parsed_lines(lines).where(
+    return _candidates(parsed_lines(lines))
+
+
+def _candidates(parsed: DataFrame) -> DataFrame:
+    good = parsed.where(
         F.col("reason").isNull() & F.col(DATE).isNotNull() & F.col(COUNTRY).isNotNull()
     )
     return good.select(
@@ -231,25 +237,55 @@ def read_location_day_table(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, LOCATION_DAY_SCHEMA)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("landed_day", T.DateType()),
+    ]
+)
+
+
+def upsert_quarantine(spark: SparkSession, path: str, rejected: DataFrame) -> None:
+    """Add rejected lines to the quarantine table, partitioned by landing day.
+
+    Only the landing days of the new rows are read and rewritten, and a line
+    already held (same file, landing time and line number) is kept once, so
+    re-running with the same lines changes nothing.
+    """
+    fresh = rejected.withColumn("landed_day", F.to_date("landed_at"))
+    days = fresh.select("landed_day").distinct()
+    held = read_or_empty(spark, path, QUARANTINE_SCHEMA).join(F.broadcast(days), "landed_day", "left_semi")
+    merged = held.unionByName(fresh).dropDuplicates(["file_name", "landed_at", "line_no"])
+    replace_partitions(materialise(spark, merged.select(*QUARANTINE_SCHEMA.names)), path, ["landed_day"])
+
+
 def upsert_daily_updates(
     spark: SparkSession, path: str, lines: DataFrame, quarantine_path: str | None = None
 ) -> DataFrame:
     """Merge delivered lines into the stored location-day table in place.
 
     Only the day partitions the lines touch are read and rewritten; re-running
-    with the same lines leaves the table unchanged. Malformed lines are written
-    to ``quarantine_path`` (partitioned by file), replacing that file's earlier
-    quarantine rows. Returns the touched days.
+    with the same lines leaves the table unchanged. Malformed lines are added to
+    the quarantine table at ``quarantine_path`` (partitioned by landing day).
+    The lines are parsed once and kept for both outputs. Returns the touched
+    days, already computed.
     """
-    updates = update_candidates(lines)
-    touched = updates.select(DATE).distinct()
-    stored = read_location_day_table(spark, path)
-    affected = stored.join(F.broadcast(touched), DATE, "left_semi")
-    merged = _stored_shape(pick_winners(_stored_candidates(affected).unionByName(updates)))
-    replace_partitions(materialise(spark, merged), path, [DATE])
-    if quarantine_path is not None:
-        bad = quarantine_malformed_lines(lines)
-        replace_partitions(bad, quarantine_path, ["file_name"])
+    parsed = parsed_lines(lines).persist()
+    try:
+        updates = _candidates(parsed)
+        touched = materialise(spark, updates.select(DATE).distinct())
+        stored = read_location_day_table(spark, path)
+        affected = stored.join(F.broadcast(touched), DATE, "left_semi")
+        merged = _stored_shape(pick_winners(_stored_candidates(affected).unionByName(updates)))
+        replace_partitions(materialise(spark, merged), path, [DATE])
+        if quarantine_path is not None:
+            upsert_quarantine(spark, quarantine_path, _rejected(parsed))
+    finally:
+        parsed.unpersist()
     return touched
 
 
@@ -261,7 +297,7 @@ def refresh_stored_monthly_totals(
     Months without lines keep their stored values; the result equals a full
     recomputation. A re-run without new lines rewrites nothing.
     """
-    touched = materialise(spark, upsert_daily_updates(spark, location_day_path, lines))
+    touched = upsert_daily_updates(spark, location_day_path, lines)
     # Every day of every touched month (at most 31 per month): joining on the
     # partition column lets dynamic partition pruning read only those days.
     month_days = touched.select(

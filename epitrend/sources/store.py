@@ -2,13 +2,14 @@
 
 Updates rewrite only the partitions they touch (Spark's dynamic partition
 overwrite), so the cost of an update grows with the data it changes, not with
-the table. Rows read from the table being rewritten are first materialised with
-a reliable ``checkpoint()`` in the cluster's shared checkpoint folder, which
-cuts the lineage back to the files about to be replaced.
+the table. Rows read from the table being rewritten are first written to a new
+folder under the cluster's shared checkpoint folder and read back from there,
+which cuts the lineage back to the files about to be replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -52,6 +53,16 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
 
 
 def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` so it no longer depends on the files it was read from."""
-    require_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    The result no longer depends on the files ``df`` was read from, so those
+    files can be replaced safely, and losing an executor afterwards recomputes
+    nothing upstream. Unlike ``DataFrame.checkpoint(eager=True)``, which runs the
+    plan once to count and again to save, the plan runs once. Each call writes
+    its own folder; like Spark's own checkpoint files, these stay until the
+    checkpoint folder is cleared.
+    """
+    folder = require_checkpoint_dir(spark)
+    path = f"{folder.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -32,8 +32,9 @@ def test_upsert_equals_merge_and_is_idempotent(spark, sf001, workdir):
     ingest.upsert_daily_updates(spark, table, lines, str(workdir / "quarantine"))
     ok, why = rows_equal(rows(ingest.read_location_day_table(spark, table).select(*cols)), before)
     assert ok, why
-    quarantined = spark.read.parquet(str(workdir / "quarantine"))
-    assert quarantined.count() == ingest.quarantine_malformed_lines(lines).count()
+    quarantined = spark.read.parquet(str(workdir / "quarantine")).drop("landed_day")
+    ok, why = rows_equal(rows(quarantined), rows(ingest.quarantine_malformed_lines(lines)))
+    assert ok, why
 
 
 def test_refresh_rewrites_only_touched_months(spark, sf001, workdir):
