@@ -6,6 +6,7 @@ from epitrend.sources.csv_files import (
     read_extract,
     read_observations_csv,
     register_views,
+    stream_delivered_files,
     write_extract,
 )
 from epitrend.sources.lines import is_data_line, parse_record, rejection_reason
@@ -32,6 +33,7 @@ __all__ = [
     "read_report_extracts",
     "register_views",
     "rejection_reason",
+    "stream_delivered_files",
     "table_path",
     "write_extract",
 ]
