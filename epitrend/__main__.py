@@ -1,4 +1,4 @@
-"""Run one job from the shell: ``python -m epitrend <job> <tables_dir> [--out PATH] [--rows N]``.
+"""Run one job from the shell: ``python -m epitrend <job> <tables_dir> [--param K=V] [--out PATH]``.
 
 Without ``--out`` the first rows are printed; with it the result is written as
 Parquet (or as one headerless CSV with ``--csv``). The session comes from
@@ -8,6 +8,7 @@ Parquet (or as one headerless CSV with ``--csv``). The session comes from
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,16 @@ def available_jobs() -> dict:
     }
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``name=value``; the value is read as a Python literal when it is one (5, 0.02, None), else as text."""
+    name, _, raw = text.partition("=")
+    try:
+        value = ast.literal_eval(raw)
+    except (ValueError, SyntaxError):
+        value = raw
+    return name.strip(), value
+
+
 def main(argv: list[str] | None = None) -> None:
     catalogue = available_jobs()
     parser = argparse.ArgumentParser(prog="epitrend", description=__doc__)
@@ -32,10 +43,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--csv", action="store_true", help="write one headerless CSV instead of Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument(
+        "--param", action="append", default=[], help="report parameter as name=value, e.g. month=5-2021"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"epitrend-{args.job}").getOrCreate()
-    result = catalogue[args.job](spark, args.tables_dir)
+    params = dict(parse_param(p) for p in args.param)
+    result = catalogue[args.job](spark, args.tables_dir, **params)
     if args.out and args.csv:
         write_extract(result, args.out, single_file=True)
     elif args.out:

@@ -187,7 +187,7 @@ def country_peak_day(obs: DataFrame) -> DataFrame:
 
 
 def monthly_country_ranking(obs: DataFrame, top: int = 10) -> DataFrame:
-    """For each month, the countries with the most new cases; ties share a rank and may exceed ``top`` rows."""
+    """For each month, the countries with the most new cases; tied ranks may give more than ``top`` rows."""
     monthly = country_monthly_new_cases(obs).where(F.col("NewCases").isNotNull())
     w = Window.partitionBy("Month").orderBy(F.col("NewCases").desc())
     ranked = monthly.select("Month", COUNTRY, "NewCases", F.rank().over(w).cast("int").alias("Rank"))
