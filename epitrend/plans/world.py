@@ -108,13 +108,7 @@ def monthly_new_cases(obs: DataFrame, order: str = "value", ordered: bool = True
     """
     monthly = _monthly_confirmed(obs)
     cum = F.col("CumulativeMonthlyCases")
-    if order == "value":
-        w = Window.orderBy(cum.asc_nulls_first(), F.col("MonthStart").asc_nulls_first())
-    elif order == "time":
-        w = Window.orderBy(F.col("MonthStart").asc_nulls_first())
-    else:
-        raise ValueError(f"unknown order {order!r}")
-    new = cum - null_to_zero(F.lag(cum).over(w))
+    new = cum - null_to_zero(previous_value("CumulativeMonthlyCases", "MonthStart", order))
     ordering = (
         [cum.asc_nulls_first(), F.col("MonthStart").asc_nulls_first()]
         if order == "value"
