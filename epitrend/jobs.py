@@ -469,3 +469,8 @@ def country_weekly_new_cases(spark: SparkSession, tables_dir: str, **params) ->
 def location_reporting_lag(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """Per location, how long after the snapshot day its records were last updated."""
     return quality.location_reporting_lag(stored.read_observations(spark, tables_dir), **params)
+
+
+def country_recovery_trend(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Monthly share of cumulative cases recovered per country, beside the monthly fatality ratio."""
+    return countries.country_recovery_trend(stored.read_observations(spark, tables_dir), **params)

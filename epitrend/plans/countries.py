@@ -214,3 +214,28 @@ def country_weekly_new_cases(obs: DataFrame) -> DataFrame:
         "CumDeaths",
         change_since_previous(weekly, [COUNTRY], "WeekStart", "CumDeaths").alias("NewDeaths"),
     )
+
+
+def country_recovery_trend(obs: DataFrame) -> DataFrame:
+    """Monthly share of cumulative cases recovered per country, beside the monthly fatality ratio.
+
+    Per country and 'yyyy-MM' month, each location's largest Recovered, Deaths
+    and Confirmed in the month are summed over the country's locations;
+    RecoveryRate and FatalityRate divide the recovered and death sums by the
+    confirmed sum (NULL when it is 0 or NULL).
+    """
+    dated = obs.where(F.col(DATE).isNotNull())
+    peaks = dated.groupBy(period_label(DATE, ISO_MONTH).alias("Month"), *LOCATION).agg(
+        F.max(CONFIRMED).alias("c"), F.max(DEATHS).alias("d"), F.max(RECOVERED).alias("r")
+    )
+    monthly = peaks.groupBy(COUNTRY, "Month").agg(
+        F.sum("c").alias("CumCases"), F.sum("d").alias("CumDeaths"), F.sum("r").alias("CumRecovered")
+    )
+    return monthly.select(
+        COUNTRY,
+        "Month",
+        "CumCases",
+        "CumRecovered",
+        safe_ratio("CumRecovered", "CumCases").alias("RecoveryRate"),
+        safe_ratio("CumDeaths", "CumCases").alias("FatalityRate"),
+    )
