@@ -29,11 +29,19 @@ from epitrend.schema import (
 from epitrend.sources.lines import is_data_line, parse_record, rejection_reason
 from epitrend.sources.store import materialise, read_or_empty, replace_partitions
 
-DELIVERY = ("file_name", "line_no", "landed_at")
 KEY = (DATE, COUNTRY, PROVINCE)
 PAYLOAD = (LAST_UPDATE, CONFIRMED, DEATHS, RECOVERED)
 
 
+def landing_time(column: str = "landed_at") -> Column:
+    """A landing time as shown in results: a session-zone timestamp with the same wall-clock value.
+
+    Landing times are read without a zone, and dates are taken from them in that
+    form; only results present them as ordinary timestamps.
+    """
+    return F.col(column).cast("timestamp").alias(column)
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines (not a header, not empty) with ``reason`` and the eight typed columns."""
     data = lines.where(is_data_line())
@@ -42,7 +50,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_observation_files(lines: DataFrame) -> DataFrame:
     """Every data line as one typed observation row; a malformed line gives NULL in all eight columns."""
-    return parsed_lines(lines).select(*DELIVERY, *OBSERVATION_COLUMNS)
+    return parsed_lines(lines).select("file_name", "line_no", landing_time(), *OBSERVATION_COLUMNS)
 
 
 def write_observation_table(rows: DataFrame, path: str) -> None:
@@ -52,7 +60,9 @@ def write_observation_table(rows: DataFrame, path: str) -> None:
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
     """Every malformed data line per delivery, unchanged, with the reason it was rejected."""
-    return _rejected(parsed_lines(lines))
+    return _rejected(parsed_lines(lines)).select(
+        "file_name", "line_no", landing_time(), "line", "reason"
+    )
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
@@ -81,7 +91,7 @@ def late_file_audit(lines: DataFrame) -> DataFrame:
     day = report_date("file_name")
     return per_delivery.select(
         "file_name",
-        "landed_at",
+        landing_time(),
         day.alias("ReportDate"),
         F.datediff(F.to_date("landed_at"), day).cast("int").alias("DelayDays"),
         (F.col("landed_at") > first).alias("Redelivery"),

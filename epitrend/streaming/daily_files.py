@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epitrend.plans.ingest import (
+    landing_time,
     parsed_lines,
     read_location_day_table,
     upsert_daily_updates,
@@ -64,7 +65,7 @@ def latest_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
     """Current state of the location-day table written by :func:`stream_daily_files`."""
     stored = read_location_day_table(spark, table_path)
     return stored.select(
-        DATE, COUNTRY, PROVINCE, LAST_UPDATE, CONFIRMED, DEATHS, RECOVERED, "file_name", "landed_at"
+        DATE, COUNTRY, PROVINCE, LAST_UPDATE, CONFIRMED, DEATHS, RECOVERED, "file_name", landing_time()
     )
 
 
@@ -160,13 +161,17 @@ def stream_closed_day_totals(
     so the batch sums them into that day's final totals.
     """
     good = parsed_lines(lines).where(F.col("reason").isNull() & F.col(DATE).isNotNull())
-    timed = good.withColumn("day_start", F.col(DATE).cast("timestamp")).withWatermark("day_start", lateness)
+    # Event time: the report day's start as a UTC instant, so one-day windows
+    # (aligned to UTC) hold exactly one report day whatever the session zone.
+    day_start = F.timestamp_seconds(F.unix_date(F.col(DATE)).cast("bigint") * 86400)
+    timed = good.withColumn("day_start", day_start).withWatermark("day_start", lateness)
     maxima = timed.groupBy(F.window("day_start", "1 day").alias("w"), *LOCATION).agg(
         F.max(CONFIRMED).alias("MaxConfirmed"), F.max(DEATHS).alias("MaxDeaths")
     )
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        closed = batch.select(F.to_date(F.col("w.start")).alias(DATE), *LOCATION, "MaxConfirmed", "MaxDeaths")
+        day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
+        closed = batch.select(day.alias(DATE), *LOCATION, "MaxConfirmed", "MaxDeaths")
         totals = _day_totals(closed).select("TotalConfirmed", "TotalDeaths", "Locations", DATE)
         replace_partitions(totals, totals_path, [DATE])
 
