@@ -5,6 +5,7 @@
 - ``countries``: country and location rankings, ratios and daily, weekly or monthly series.
 - ``dashboard``: typed series from headerless report extracts.
 - ``ingest``: delivered lines to typed rows, quarantine, delivery audit, merge and refresh.
+- ``updates``: the merge applied in place to stored, partitioned tables.
 - ``quality``: corrections, conflicting snapshots, name variants, gaps, profiles, dedupe, cleaning.
 - ``trends``: monotone repair, approximate monitors, growth fits and forecasts.
 - ``export``: the eight report extracts a dashboard reads.

@@ -4,14 +4,14 @@ Lines arrive as rows of (file_name, line_no, line, landed_at). Parsing and
 validation are Spark expressions (see :mod:`epitrend.sources.lines`); merging
 keeps, per location and day, the record that wins an ordering, computed as one
 ``max(struct(...))`` aggregate so a hot key is combined map-side and never
-gathered into a single task.
+gathered into a single task. Applying these rules to stored tables in place is
+:mod:`epitrend.plans.updates`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epitrend.functions.csvline import split_csv_fields
 from epitrend.functions.periods import ISO_MONTH, period_label
@@ -27,7 +27,6 @@ from epitrend.schema import (
     RECOVERED,
 )
 from epitrend.sources.lines import is_data_line, parse_record, rejection_reason
-from epitrend.sources.store import materialise, read_or_empty, replace_partitions
 
 KEY = (DATE, COUNTRY, PROVINCE)
 PAYLOAD = (LAST_UPDATE, CONFIRMED, DEATHS, RECOVERED)
@@ -60,12 +59,13 @@ def write_observation_table(rows: DataFrame, path: str) -> None:
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
     """Every malformed data line per delivery, unchanged, with the reason it was rejected."""
-    return _rejected(parsed_lines(lines)).select(
+    return rejected_lines(parsed_lines(lines)).select(
         "file_name", "line_no", landing_time(), "line", "reason"
     )
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Malformed lines among already-parsed lines, with their reason, landing time kept zone-less."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "line", "reason")
 
 
@@ -106,10 +106,11 @@ def _trimmed_key() -> list[Column]:
 
 def update_candidates(lines: DataFrame) -> DataFrame:
     """Well-formed dated lines with a country, shaped for merging: key, order and payload."""
-    return _candidates(parsed_lines(lines))
+    return line_candidates(parsed_lines(lines))
 
 
-def _candidates(parsed: DataFrame) -> DataFrame:
+def line_candidates(parsed: DataFrame) -> DataFrame:
+    """Candidates for merging from already-parsed lines (see :func:`update_candidates`)."""
     good = parsed.where(
         F.col("reason").isNull() & F.col(DATE).isNotNull() & F.col(COUNTRY).isNotNull()
     )
@@ -178,144 +179,3 @@ def world_monthly_totals(location_days: DataFrame) -> DataFrame:
 def refresh_monthly_totals(target: DataFrame, lines: DataFrame) -> DataFrame:
     """World monthly totals of the merged snapshots; equal to a full recomputation."""
     return world_monthly_totals(merge_daily_updates(target, lines))
-
-
-# Stored location-day table: one row per key, partitioned by ObservationDate.
-LOCATION_DAY_SCHEMA = T.StructType(
-    [
-        T.StructField(COUNTRY, T.StringType()),
-        T.StructField(PROVINCE, T.StringType()),
-        T.StructField(LAST_UPDATE, T.StringType()),
-        T.StructField(CONFIRMED, T.IntegerType()),
-        T.StructField(DEATHS, T.IntegerType()),
-        T.StructField(RECOVERED, T.IntegerType()),
-        T.StructField("FromUpdate", T.BooleanType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("SNo", T.LongType()),
-        T.StructField(DATE, T.DateType()),
-    ]
-)
-
-MONTHLY_SCHEMA = T.StructType(
-    [
-        T.StructField("totCumCases", T.LongType()),
-        T.StructField("totCumDeaths", T.LongType()),
-        T.StructField("Month", T.StringType()),
-    ]
-)
-
-
-def _stored_candidates(stored: DataFrame) -> DataFrame:
-    """Rows of the stored location-day table, competing as they were first merged."""
-    from_line = F.col("FromUpdate")
-    return stored.select(
-        DATE,
-        COUNTRY,
-        PROVINCE,
-        F.when(from_line, 1).otherwise(0).alias("src"),
-        F.when(from_line, F.col("landed_at")).otherwise(parse_update_time(LAST_UPDATE)).alias("o1"),
-        F.when(from_line, F.col("line_no")).otherwise(F.col("SNo")).alias("o2"),
-        *PAYLOAD,
-        "file_name",
-        "landed_at",
-    )
-
-
-def _stored_shape(winners: DataFrame) -> DataFrame:
-    return winners.select(
-        COUNTRY,
-        PROVINCE,
-        *PAYLOAD,
-        "FromUpdate",
-        "file_name",
-        "landed_at",
-        F.when(F.col("FromUpdate"), F.col("_o2")).alias("line_no"),
-        F.when(~F.col("FromUpdate"), F.col("_o2")).alias("SNo"),
-        DATE,
-    )
-
-
-def create_location_day_table(spark: SparkSession, target: DataFrame, path: str) -> None:
-    """Store snapshots as a location-day table (one row per key), replacing what is there."""
-    winners = pick_winners(target_candidates(target))
-    _stored_shape(winners).write.mode("overwrite").partitionBy(DATE).parquet(path)
-
-
-def read_location_day_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, LOCATION_DAY_SCHEMA)
-
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("landed_day", T.DateType()),
-    ]
-)
-
-
-def upsert_quarantine(spark: SparkSession, path: str, rejected: DataFrame) -> None:
-    """Add rejected lines to the quarantine table, partitioned by landing day.
-
-    Only the landing days of the new rows are read and rewritten, and a line
-    already held (same file, landing time and line number) is kept once, so
-    re-running with the same lines changes nothing.
-    """
-    fresh = rejected.withColumn("landed_day", F.to_date("landed_at"))
-    days = fresh.select("landed_day").distinct()
-    held = read_or_empty(spark, path, QUARANTINE_SCHEMA).join(F.broadcast(days), "landed_day", "left_semi")
-    merged = held.unionByName(fresh).dropDuplicates(["file_name", "landed_at", "line_no"])
-    replace_partitions(materialise(spark, merged.select(*QUARANTINE_SCHEMA.names)), path, ["landed_day"])
-
-
-def upsert_daily_updates(
-    spark: SparkSession, path: str, lines: DataFrame, quarantine_path: str | None = None
-) -> DataFrame:
-    """Merge delivered lines into the stored location-day table in place.
-
-    Only the day partitions the lines touch are read and rewritten; re-running
-    with the same lines leaves the table unchanged. Malformed lines are added to
-    the quarantine table at ``quarantine_path`` (partitioned by landing day).
-    The lines are parsed once and kept for both outputs. Returns the touched
-    days, already computed.
-    """
-    parsed = parsed_lines(lines).persist()
-    try:
-        updates = _candidates(parsed)
-        touched = materialise(spark, updates.select(DATE).distinct())
-        stored = read_location_day_table(spark, path)
-        affected = stored.join(F.broadcast(touched), DATE, "left_semi")
-        merged = _stored_shape(pick_winners(_stored_candidates(affected).unionByName(updates)))
-        replace_partitions(materialise(spark, merged), path, [DATE])
-        if quarantine_path is not None:
-            upsert_quarantine(spark, quarantine_path, _rejected(parsed))
-    finally:
-        parsed.unpersist()
-    return touched
-
-
-def refresh_stored_monthly_totals(
-    spark: SparkSession, location_day_path: str, monthly_path: str, lines: DataFrame
-) -> DataFrame:
-    """Merge lines into the location-day table, then rewrite only the months they touch.
-
-    Months without lines keep their stored values; the result equals a full
-    recomputation. A re-run without new lines rewrites nothing.
-    """
-    touched = upsert_daily_updates(spark, location_day_path, lines)
-    # Every day of every touched month (at most 31 per month): joining on the
-    # partition column lets dynamic partition pruning read only those days.
-    month_days = touched.select(
-        F.explode(F.sequence(F.trunc(DATE, "month"), F.last_day(DATE))).alias(DATE)
-    ).distinct()
-    days = read_location_day_table(spark, location_day_path)
-    affected = days.join(F.broadcast(month_days), DATE, "left_semi")
-    fresh = world_monthly_totals(affected).select("totCumCases", "totCumDeaths", "Month")
-    replace_partitions(materialise(spark, fresh), monthly_path, ["Month"])
-    stored = read_or_empty(spark, monthly_path, MONTHLY_SCHEMA)
-    return stored.select("Month", "totCumCases", "totCumDeaths").orderBy("Month")

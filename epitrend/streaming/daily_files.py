@@ -17,12 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from epitrend.plans.ingest import (
-    landing_time,
-    parsed_lines,
-    read_location_day_table,
-    upsert_daily_updates,
-)
+from epitrend.plans.ingest import landing_time, parsed_lines
+from epitrend.plans.updates import read_location_day_table, upsert_daily_updates
 from epitrend.schema import CONFIRMED, COUNTRY, DATE, DEATHS, LAST_UPDATE, LINES_SCHEMA, LOCATION, PROVINCE, RECOVERED
 from epitrend.sources.store import materialise, read_or_empty, replace_partitions
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from epitrend.plans import export, ingest
+from epitrend.plans import export, ingest, updates
 from epitrend.schema import EXTRACT_FIELDS
 from epitrend.sources.csv_files import read_extract
 from epitrend.sources.tables import read_observation_lines, read_observations
@@ -19,18 +19,18 @@ def test_upsert_equals_merge_and_is_idempotent(spark, sf001, workdir):
     obs = read_observations(spark, sf001)
     lines = read_observation_lines(spark, sf001)
     table = str(workdir / "location_days")
-    ingest.create_location_day_table(spark, obs, table)
+    updates.create_location_day_table(spark, obs, table)
     first, second = lines.where(F.col("landed_at") < "2021-04-15"), lines.where(F.col("landed_at") >= "2021-04-15")
-    ingest.upsert_daily_updates(spark, table, second, str(workdir / "quarantine"))
-    ingest.upsert_daily_updates(spark, table, first, str(workdir / "quarantine"))
+    updates.upsert_daily_updates(spark, table, second, str(workdir / "quarantine"))
+    updates.upsert_daily_updates(spark, table, first, str(workdir / "quarantine"))
     cols = ["ObservationDate", "CountryOrRegion", "ProvinceOrState", "LastUpdate", "Confirmed", "Deaths", "Recovered", "FromUpdate"]
-    stored = ingest.read_location_day_table(spark, table).select(*cols)
+    stored = updates.read_location_day_table(spark, table).select(*cols)
     expected = ingest.merge_daily_updates(obs, lines)
     ok, why = rows_equal(rows(stored), rows(expected))
     assert ok, why
     before = rows(stored)
-    ingest.upsert_daily_updates(spark, table, lines, str(workdir / "quarantine"))
-    ok, why = rows_equal(rows(ingest.read_location_day_table(spark, table).select(*cols)), before)
+    updates.upsert_daily_updates(spark, table, lines, str(workdir / "quarantine"))
+    ok, why = rows_equal(rows(updates.read_location_day_table(spark, table).select(*cols)), before)
     assert ok, why
     quarantined = spark.read.parquet(str(workdir / "quarantine")).drop("landed_day")
     ok, why = rows_equal(rows(quarantined), rows(ingest.quarantine_malformed_lines(lines)))
@@ -41,18 +41,18 @@ def test_refresh_rewrites_only_touched_months(spark, sf001, workdir):
     obs = read_observations(spark, sf001)
     lines = read_observation_lines(spark, sf001)
     days, monthly = str(workdir / "days"), str(workdir / "monthly")
-    ingest.create_location_day_table(spark, obs, days)
-    ingest.world_monthly_totals(ingest.read_location_day_table(spark, days)).select(
+    updates.create_location_day_table(spark, obs, days)
+    ingest.world_monthly_totals(updates.read_location_day_table(spark, days)).select(
         "totCumCases", "totCumDeaths", "Month"
     ).write.partitionBy("Month").parquet(monthly)
     untouched_before = rows(spark.read.parquet(monthly).where(F.col("Month") < "2021-02").orderBy("Month"))
-    got = ingest.refresh_stored_monthly_totals(spark, days, monthly, lines)
+    got = updates.refresh_stored_monthly_totals(spark, days, monthly, lines)
     ok, why = rows_equal(rows(got), rows(ingest.refresh_monthly_totals(obs, lines)))
     assert ok, why
     untouched_after = rows(spark.read.parquet(monthly).where(F.col("Month") < "2021-02").orderBy("Month"))
     assert untouched_after == untouched_before
     empty = lines.where(F.lit(False))
-    again = ingest.refresh_stored_monthly_totals(spark, days, monthly, empty)
+    again = updates.refresh_stored_monthly_totals(spark, days, monthly, empty)
     assert rows(again) == rows(got)
 
 
