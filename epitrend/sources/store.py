@@ -30,10 +30,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when it does not exist yet.
+
+    Only a missing path counts as an empty table; any other failure to read is
+    raised, so an update never rewrites partitions it could not read.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

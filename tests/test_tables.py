@@ -84,3 +84,15 @@ def test_export_round_trip(spark, sf001, workdir):
         want = direct.where(F.col("extract") == name).select(*EXTRACT_FIELDS[:width])
         ok, why = rows_equal(rows(back), rows(want))
         assert ok, (name, why)
+
+
+def test_missing_table_reads_empty_but_other_errors_raise(spark, workdir):
+    import pytest
+    from pyspark.sql import types as T
+
+    from epitrend.sources.store import read_or_empty
+
+    schema = T.StructType([T.StructField("a", T.IntegerType())])
+    assert read_or_empty(spark, str(workdir / "absent"), schema).count() == 0
+    with pytest.raises(Exception):
+        read_or_empty(spark, "bad://scheme/path", schema)
