@@ -21,3 +21,12 @@ def test_command_line_parameters():
     assert parse_param("min_cfr=0.02") == ("min_cfr", 0.02)
     assert parse_param("n=None") == ("n", None)
     assert {"world_monthly_cfr", "month_cfr_ranking", "clean_observations"} <= set(available_jobs())
+
+
+def test_command_line_writes_parquet(spark, sf001, workdir):
+    from epitrend.__main__ import main
+
+    out = str(workdir / "top")
+    main(["top_countries_by_deaths", sf001, "--param", "n=3", "--out", out])
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert written == sorted(tuple(r) for r in jobs.top_countries_by_deaths(spark, sf001, n=3).collect())
