@@ -1,0 +1,116 @@
+"""Finding and masking secrets in texts.
+
+Three patterns cover assigned passwords and tokens, cloud access keys and long
+hexadecimal strings. Secrets of no known form are found by token efficiency: a
+byte-pair vocabulary packs ordinary words into few tokens, while random strings
+take a token for every one or two characters. Digests of the usual lengths,
+identifiers and plain numbers are left out of that test.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epitrend.llm.batches import small_slices, text_or_empty
+from epitrend.llm.byte_bpe import parse_ranks
+from epitrend.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ACCESS = r"AKIA[A-Z0-9]+"
+HEX = r"[0-9a-f]{24,}"
+KINDS = ("assign", "access", "hex", "random")
+
+# Strings that may be secrets of no known form: at least this long, with letters and digits.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CHARS_PER_TOKEN = 1.9
+# Hexadecimal digests from MD5 to SHA-512, UUIDs, and the words of an identifier, which signs or capitals part.
+DIGEST = r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})"
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+WORD = r"[A-Z]?[a-z]{2,}[0-9]{0,4}|[A-Z]{2,}|[0-9]{0,8}"
+
+Span = tuple[str, int, int]
+
+
+def token_counter(ranks: bytes) -> Callable[[str], int]:
+    """Number of tokens that a vocabulary needs for a short string."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("strings", pat_str=r"[\s\S]+", mergeable_ranks=parse_ranks(ranks), special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
+
+
+def is_random(text: str, tokens: Callable[[str], int]) -> bool:
+    """Whether a candidate packs badly into tokens and is no digest or identifier."""
+    if text.isdigit() or not re.search(r"[0-9]", text) or not re.search(r"[A-Za-z]", text):
+        return False
+    if re.fullmatch(f"{DIGEST}|{UUID}", text):
+        return False
+    if all(re.fullmatch(WORD, word) for word in re.split(r"[+/_=-]|(?<=[a-z])(?=[A-Z])", text)):
+        return False
+    return len(text) < CHARS_PER_TOKEN * tokens(text)
+
+
+def secret_spans(text: str, tokens: Callable[[str], int]) -> list[Span]:
+    """(kind, start, end) of every secret, by start and then kind; positions count characters, ends are exclusive."""
+    spans = [("assign", *m.span()) for m in re.finditer(ASSIGN, text, re.ASCII) if m.end(2) - m.start(2) >= 6]
+    spans += [("access", *m.span()) for m in re.finditer(ACCESS, text) if m.end() - m.start() >= 20]
+    spans += [("hex", *m.span()) for m in re.finditer(HEX, text)]
+    known = list(spans)
+    for match in re.finditer(CANDIDATE, text):
+        start, end = match.span()
+        if not any(start < e and s < end for _, s, e in known) and is_random(match[0], tokens):
+            spans.append(("random", start, end))
+    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+
+
+def find_secrets(docs: DataFrame, ranks: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: key and ``secrets``, an array of (kind, start, end) in text order.
+
+    ``ranks`` is the content of a rank file of a byte-pair vocabulary. NULL and
+    empty texts hold none; repeated rows give repeated rows.
+    """
+    rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = token_counter(ranks)
+        for part in small_slices(batches, "text"):
+            found = [
+                [dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t, tokens)]
+                for t in part.column("text").to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(found, pa.list_(span))], ["key", "secrets"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    schema = f"key {kind}, secrets array<struct<kind: string, start: long, end: long>>"
+    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
+
+
+def mask(text: str, spans: list[Span], mark: str) -> str:
+    """The text with each secret, or run of overlapping secrets, replaced by the mark."""
+    parts, done = [], 0
+    for _, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], mark]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def mask_secrets(docs: DataFrame, ranks: bytes, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """The documents, all columns kept, with every secret in ``text`` replaced by ``mark``; NULL stays NULL."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = token_counter(ranks)
+        for part in small_slices(batches, text):
+            place = part.schema.get_field_index(text)
+            texts = [t and mask(t, secret_spans(t, tokens), mark) for t in part.column(place).to_pylist()]
+            yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
+
+    return docs.mapInArrow(run, docs.schema)
