@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitrend.llm import byte_bpe, decontamination, quality, secrets, token_counts
+from epitrend.llm import byte_bpe, decontamination, quality, secret_scan, substring_dedup, suffix_dedup, token_counts
 from epitrend.sources.store import require_checkpoint_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -84,7 +84,7 @@ def _span_list(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the pattern matches, and all spans."""
-    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"), read_split_ranks(tokenizer_dir))
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"), read_split_ranks(tokenizer_dir))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -108,3 +108,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = decontamination.find_leaks(docs, index)
         found = part if found is None else found.unionByName(part)
     return found
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that appeared earlier in the corpus: words, words removed, digest of the rest."""
+    kept = substring_dedup.drop_repeated_passages(spark, read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without byte strings that an earlier one holds: bytes, bytes and spans removed, digest of the rest."""
+    kept = suffix_dedup.drop_repeated_bytes(spark, read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
