@@ -87,9 +87,9 @@ def pack_blocks(spark: SparkSession, docs: DataFrame, text: str, key: str) -> Da
     return materialise(spark, rows.mapInArrow(run, BLOCK_SCHEMA))
 
 
-def bucket_count(blocks: DataFrame) -> int:
-    """Buckets to compare fingerprints in, so that each gets a bounded share however large the corpus is."""
-    return int((blocks.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES) + 1
+def bucket_count(blocks: DataFrame, size: int = BUCKET_BYTES) -> int:
+    """Buckets to compare fingerprints in, one for each ``size`` bytes of text, so that none grows with the corpus."""
+    return int((blocks.agg(F.sum("n_bytes")).first()[0] or 0) // size) + 1
 
 
 def split_by_bucket(hashes: np.ndarray, buckets: int) -> list[np.ndarray]:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitrend.llm import byte_bpe, decontamination, quality, secret_scan, substring_dedup, suffix_dedup, token_counts
+from epitrend.llm import byte_bpe, decontamination, quality, secret_scan, substring_dedup, suffix_dedup, token_counts, vector_dedup
 from epitrend.sources.store import require_checkpoint_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -120,3 +120,8 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without byte strings that an earlier one holds: bytes, bytes and spans removed, digest of the rest."""
     kept = suffix_dedup.drop_repeated_bytes(spark, read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its links to near-duplicates of the same label and the group they form."""
+    return vector_dedup.near_duplicate_vectors(spark, read_table(spark, tables_dir, "embeddings"))

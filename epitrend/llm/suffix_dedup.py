@@ -42,6 +42,10 @@ ship_with_tasks(__name__)
 WIDTH = 50
 SEED = 16
 LONGEST_RUN = 32
+# Sorting takes many times a text's own size, so its buckets are small.
+SORTED_BYTES = 4 << 20
+# Rounds between two searches for suffixes that no longer agree with a neighbour.
+PRUNE_EVERY = 4
 # A byte that UTF-8 never uses parts the texts of a collection.
 APART = 0xFF
 
@@ -112,13 +116,14 @@ def spans_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def sort_suffixes(texts: np.ndarray, ends: np.ndarray, longest: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted starts of all suffixes of at least ``width`` symbols, numbered by their first ``width`` symbols.
+    """Sorted starts of suffixes that share their first ``width`` symbols with another, numbered by those symbols.
 
     ``texts`` holds the collection, each text after an ``APART`` symbol and up to
     its end. Suffixes are kept in order while they grow to the left: the symbol
     before each of them is the transform of the collection, and sorting by it,
     ties in the old order, gives the order of the suffixes that are one longer.
-    Suffixes too short to reach ``width`` symbols are no longer added near the end.
+    Suffixes too short to reach ``width`` symbols are no longer added near the end,
+    and those whose common prefix with both neighbours has ended leave now and then.
     """
     order = np.zeros(0, np.int32)
     group = np.zeros(0, np.int32)
@@ -137,6 +142,11 @@ def sort_suffixes(texts: np.ndarray, ends: np.ndarray, longest: int, width: int)
             group = np.zeros(len(order), np.int32) if growing else group[by_symbol]
             parted = np.zeros(len(order), bool)
             parted[1:] = (transform[1:] != transform[:-1]) | (group[1:] != group[:-1])
+            if turn % PRUNE_EVERY == 0 or turn == longest - 1:
+                alone = parted.copy()
+                alone[:1] = True
+                alone[:-1] &= alone[1:]
+                order, parted = order[~alone], parted[~alone]
             group = np.cumsum(parted, dtype=np.int32)
     return order, group
 
@@ -160,9 +170,10 @@ def _held_by_smaller_key(parcels: list[list[bytes]]) -> list[np.ndarray]:
     collection[spans_of(starts, length)] = data[spans_of(begin[first], length)]
     order, group = sort_suffixes(collection, starts + length, int(length.max()), WIDTH)
     owner = least[np.searchsorted(starts, order, side="right") - 1]
-    smallest = np.minimum.reduceat(owner, np.flatnonzero(np.diff(group, prepend=-1)))
-    original = np.empty(len(collection), np.int64)
-    original[order] = smallest[group]
+    original = np.repeat(least, length + 1)
+    if len(order):
+        fresh = np.diff(group, prepend=group[0] - 1) != 0
+        original[order] = np.minimum.reduceat(owner, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
     marks = np.repeat(key, strings) > original[spans_of(starts[which], strings)]
     return np.split(marks, np.cumsum([int((s - WIDTH + 1).sum()) for s in sizes])[:-1])
 
@@ -177,7 +188,7 @@ def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, text: str = "text"
     other, and rows without a key come last.
     """
     blocks = pack_blocks(spark, docs, text, key)
-    buckets = bucket_count(blocks)
+    buckets = bucket_count(blocks, SORTED_BYTES)
 
     def send_minimisers(row: dict) -> Iterator[tuple[int, list[bytes]]]:
         hashes, _ = ByteBlock(row).minimisers()
