@@ -14,7 +14,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitrend.llm import byte_bpe, decontamination, quality, secret_scan, substring_dedup, suffix_dedup, token_counts, vector_dedup
+from epitrend.llm import (
+    byte_bpe,
+    chat_rotation,
+    decontamination,
+    near_dedup,
+    quality,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    vector_dedup,
+)
 from epitrend.sources.store import require_checkpoint_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -125,3 +136,13 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its links to near-duplicates of the same label and the group they form."""
     return vector_dedup.near_duplicate_vectors(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of near duplicates it belongs to, and whether it is the one to keep."""
+    return near_dedup.near_duplicate_classes(spark, read_table(spark, tables_dir, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered from each speaker's side, with the spans to learn from."""
+    return chat_rotation.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
