@@ -267,13 +267,14 @@ def drop_near_duplicates(
     signed = sign(spark, docs, text, key)
     dropped = classify(spark, signed, threshold).where("class.row != row").select("row")
     kept = signed.select("row", "rest", "packed").join(dropped, "row", "left_anti")
-    place = docs.columns.index(text)
+    names = docs.columns
+    place = names.index(text)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_slices(batches, "packed", 1 << 20):
             texts = [None if t is None else zstandard.decompress(t).decode() for t in part.column("packed").to_pylist()]
             columns = part.column("rest").flatten()
             columns.insert(place, pa.array(texts, pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return kept.select("rest", "packed").mapInArrow(unpack, docs.schema)
