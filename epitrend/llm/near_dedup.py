@@ -194,11 +194,12 @@ def classify(spark: SparkSession, signed: DataFrame, threshold: float = THRESHOL
     nodes = slim.groupBy("digest").agg(F.min("row").alias("node"))
     copies = materialise(spark, slim.join(nodes, "digest").select("row", "key", "node"))
     leaders = copies.where("row = node").select("row")
-    banded = signed.select("row", "bands").join(leaders, "row").select(F.col("row").alias("node"), F.explode("bands").alias("band"))
+    # Both sides of these joins grow with the corpus, so they are merged at every size and never broadcast.
+    banded = signed.select("row", "bands").join(leaders.hint("merge"), "row").select(F.col("row").alias("node"), F.explode("bands").alias("band"))
     full = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("band", "a")
     candidates = banded.join(full, "band").select("a", F.col("node").alias("b"))
     groups = connected(spark, candidates)
-    members = groups.join(signed.select(F.col("row").alias("node"), "packed"), "node")
+    members = groups.join(signed.select(F.col("row").alias("node"), "packed").hint("merge"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         tile, node = table["tile"].to_numpy(), table["node"].to_numpy()
@@ -266,7 +267,7 @@ def drop_near_duplicates(
     """The documents, all columns kept, with one row of each class of near duplicates, the one with the least key."""
     signed = sign(spark, docs, text, key)
     dropped = classify(spark, signed, threshold).where("class.row != row").select("row")
-    kept = signed.select("row", "rest", "packed").join(dropped, "row", "left_anti")
+    kept = signed.select("row", "rest", "packed").join(dropped.hint("merge"), "row", "left_anti")
     names = docs.columns
     place = names.index(text)
 
