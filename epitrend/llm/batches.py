@@ -12,7 +12,7 @@ from epitrend.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def small_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 # Contractions, then letters, digits or other signs with at most one space before them, then white space.
 SPLIT_PATTERN = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 PART_CHARS = 1 << 20
 
 
@@ -44,62 +44,52 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-class MergeQueue:
-    """Positions waiting to merge, in a bucket per rank, under a two-level bitmap of the filled buckets.
+def merge_piece(piece: bytes, ranks: dict[bytes, int], words: list[int]) -> list[int]:
+    """Token ids of one piece.
 
-    Bit r & 255 of ``words[r >> 8]`` stands for rank r, and bit w of ``filled``
-    for a word that is not zero. A drained queue is empty again, so one queue
-    serves any number of pieces.
+    ``buckets`` holds the positions that wait to merge by rank. Bit r & 255 of
+    ``words[r >> 8]`` stands for a filled bucket r, and bit w of ``filled`` for a
+    word that is not zero. ``words`` is all zeros before and after, so one list
+    serves any number of pieces. The queue is written out here because most
+    pieces are short and a call for each step would double their time.
     """
-
-    __slots__ = ("buckets", "filled", "words")
-
-    def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words = [0] * (ranks // 256 + 1)
-        self.filled = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
-            word = rank >> 8
-            self.words[word] |= 1 << (rank & 255)
-            self.filled |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank that waits and its leftmost position."""
-        word = (self.filled & -self.filled).bit_length() - 1
-        bits = self.words[word]
-        lowest = bits & -bits
-        rank = (word << 8) + lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        self.words[word] = bits = bits ^ lowest
-        if not bits:
-            self.filled ^= 1 << word
-        return rank, bucket[0]
-
-
-def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: MergeQueue) -> list[int]:
-    """Token ids of one piece."""
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
     size = len(piece)
-    rank_of, push, pop, waiting = ranks.get, queue.push, queue.pop, queue.buckets
+    rank_of = ranks.get
     after = list(range(1, size + 2))
     before = list(range(-1, size))
     pair = [rank_of(piece[i : i + 2]) for i in range(size - 1)]
     pair.append(None)
-    for i, rank in enumerate(pair):
-        if rank is not None:
-            push(rank, i)
-    while waiting:
-        rank, i = pop()
+    buckets: dict[int, list[int]] = {}
+    filled = 0
+    fresh = enumerate(pair)
+    while True:
+        for i, rank in fresh:
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            else:
+                buckets[rank] = [i]
+                word = rank >> 8
+                words[word] |= 1 << (rank & 255)
+                filled |= 1 << word
+        if not filled:
+            break
+        word = (filled & -filled).bit_length() - 1
+        bits = words[word]
+        lowest = bits & -bits
+        rank = (word << 8) + lowest.bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            words[word] = bits = bits ^ lowest
+            if not bits:
+                filled ^= 1 << word
+        fresh = ()
         if pair[i] != rank:
             continue  # the pair changed after it was queued
         gone = after[i]
@@ -107,14 +97,13 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: MergeQueue) -> lis
         pair[gone] = None
         after[i] = end
         before[end] = i
-        pair[i] = fresh = rank_of(piece[i : after[end]]) if end < size else None
-        if fresh is not None:
-            push(fresh, i)
+        pair[i] = rank_of(piece[i : after[end]]) if end < size else None
         left = before[i]
         if left >= 0:
-            pair[left] = fresh = rank_of(piece[left:end])
-            if fresh is not None:
-                push(fresh, left)
+            pair[left] = rank_of(piece[left:end])
+            fresh = ((i, pair[i]), (left, pair[left]))
+        else:
+            fresh = ((i, pair[i]),)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i : after[i]]])
@@ -128,10 +117,10 @@ class PieceIds(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
-        self.queue = MergeQueue(max(ranks.values(), default=0) + 1)
+        self.words = [0] * (max(ranks.values(), default=0) // 256 + 1)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode("utf-8"), self.ranks, self.queue)
+        ids = merge_piece(piece.encode("utf-8"), self.ranks, self.words)
         packed = pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             if len(self) >= CACHED_PIECES:
