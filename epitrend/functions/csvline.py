@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after its leading comma: a double-quoted run (a doubled quote stands
-# for one) or any text up to the next comma. The line is read with a comma put in
-# front, so every match is non-empty and an empty first field is not skipped.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: plain text and double-quoted runs (a doubled
+# quote stands for one, an open quote runs to the end) up to the next comma outside
+# quotes. The possessive quantifiers never step back, so fields of any length are
+# read without recursion. The line is read with a comma put in front, so every
+# match is non-empty and an empty first field is not skipped.
+_FIELD = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|\z))*+)'
 
 
 def _unquote(field: Column) -> Column:

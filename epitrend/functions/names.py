@@ -13,7 +13,7 @@ from epitrend.workers import ship_with_tasks
 
 # Text made only of ASCII characters is already in NFC form.
 _NON_ASCII = r"[^\x00-\x7F]"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+_SURROUNDING_SPACE = r"(?U)^\s+|\s+\z"
 
 
 @F.pandas_udf(T.StringType())

@@ -131,7 +131,7 @@ def target_candidates(target: DataFrame) -> DataFrame:
     return kept.select(
         *_trimmed_key(),
         F.lit(0).alias("src"),
-        parse_update_time(LAST_UPDATE).alias("o1"),
+        parse_update_time(LAST_UPDATE).cast("timestamp_ntz").alias("o1"),
         F.col("SNo").cast("bigint").alias("o2"),
         *PAYLOAD,
         F.lit(None).cast("string").alias("file_name"),

@@ -61,7 +61,7 @@ def _stored_candidates(stored: DataFrame) -> DataFrame:
         COUNTRY,
         PROVINCE,
         F.when(from_line, 1).otherwise(0).alias("src"),
-        F.when(from_line, F.col("landed_at")).otherwise(parse_update_time(LAST_UPDATE)).alias("o1"),
+        F.when(from_line, F.col("landed_at")).otherwise(parse_update_time(LAST_UPDATE).cast("timestamp_ntz")).alias("o1"),
         F.when(from_line, F.col("line_no")).otherwise(F.col("SNo")).alias("o2"),
         *PAYLOAD,
         "file_name",
@@ -150,7 +150,8 @@ def refresh_stored_monthly_totals(
 ) -> DataFrame:
     """Merge lines into the location-day table, then rewrite only the months they touch.
 
-    Months without lines keep their stored values; the result equals a full
+    Months without lines keep their stored values, and the first refresh of an
+    empty monthly table writes all months; the result equals a full
     recomputation. A re-run without new lines rewrites nothing.
     """
     touched = upsert_daily_updates(spark, location_day_path, lines)
@@ -160,7 +161,10 @@ def refresh_stored_monthly_totals(
         F.explode(F.sequence(F.trunc(DATE, "month"), F.last_day(DATE))).alias(DATE)
     ).distinct()
     days = read_location_day_table(spark, location_day_path)
-    affected = days.join(F.broadcast(month_days), DATE, "left_semi")
+    if read_or_empty(spark, monthly_path, MONTHLY_SCHEMA).isEmpty():
+        affected = days  # the first refresh fills every month
+    else:
+        affected = days.join(F.broadcast(month_days), DATE, "left_semi")
     fresh = world_monthly_totals(affected).select("totCumCases", "totCumDeaths", "Month")
     replace_partitions(materialise(spark, fresh), monthly_path, ["Month"])
     stored = read_or_empty(spark, monthly_path, MONTHLY_SCHEMA)

@@ -46,11 +46,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds rows for.
 
-    Rows are first hash-partitioned on the partition columns, so each table
-    partition is written by one task as one file instead of a file per task.
+    Rows are first gathered by the partition columns, so that a small table
+    partition is one file; adaptive execution splits a large one over several tasks.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

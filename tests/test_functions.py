@@ -76,3 +76,16 @@ def test_labels_and_ratio_text(spark):
         ("11-2021", "11-30-2021", "0.03"),
         ("12-2020", "12-1-2020", "1,234.57"),
     ]
+
+
+def test_long_and_oddly_quoted_fields_keep_their_text(spark):
+    long = "x," * 500_000
+    lines = [f'1,"{long}",2', '"abc"def,1', 'ab"c,d"e,1', '1,"open, quote', '"say ""hi""",']
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    got = [r.fields for r in frame.select("i", split_csv_fields("line").alias("fields")).orderBy("i").collect()]
+    assert got == [["1", long, "2"], ['"abc"def', "1"], ['ab"c,d"e', "1"], ["1", '"open, quote'], ['say "hi"', ""]]
+
+
+def test_a_line_break_after_a_number_is_no_number(spark):
+    row = spark.range(1).select(is_whole_int32(F.lit("5\r")).alias("whole"), read_double(F.lit("5\n ")).alias("number")).first()
+    assert (row.whole, row.number) == (False, None)
