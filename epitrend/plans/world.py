@@ -198,33 +198,31 @@ def world_daily_totals_carried(obs: DataFrame) -> DataFrame:
     Rather than expanding locations x days, each location contributes only its
     changes: on a date where a counter is known, the step from its previous known
     value (its whole value the first time). The carried world total of a day is
-    the running sum of all steps up to that day, so the work grows with the rows,
-    and the one global window runs over the calendar (one row per day).
+    the running sum of all steps up to that day, and days without any report
+    repeat the totals of the last one with reports. So one pass over the rows
+    serves both counters, and the one global window runs over one row per day.
     """
     dated = obs.where(F.col(DATE).isNotNull())
     peaks = peak_by_period(dated, LOCATION, DATE, "day", [CONFIRMED, DEATHS], period=DATE)
-    steps = []
-    for m in (CONFIRMED, DEATHS):
-        known = peaks.where(F.col(m).isNotNull()).select(*LOCATION, DATE, F.col(m).alias("v"))
-        w = Window.partitionBy(*LOCATION).orderBy(DATE)
-        step = F.col("v") - null_to_zero(F.lag("v").over(w))
-        steps.append(
-            known.select(DATE, step.alias("step"))
-            .groupBy(DATE)
-            .agg(F.sum("step").alias(f"step_{m}"))
-        )
-    reporting = peaks.groupBy(DATE).agg(F.count(F.lit(1)).alias("Reporting"))
-    bounds = dated.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias(DATE))
-    days = (
-        calendar.join(steps[0], DATE, "left")
-        .join(steps[1], DATE, "left")
-        .join(reporting, DATE, "left")
+    earlier = Window.partitionBy(*LOCATION).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+    steps = peaks.select(
+        DATE, *[(F.col(m) - null_to_zero(F.last(m, ignorenulls=True).over(earlier))).alias(m) for m in (CONFIRMED, DEATHS)]
+    )
+    daily = steps.groupBy(DATE).agg(
+        F.sum(CONFIRMED).alias(CONFIRMED), F.sum(DEATHS).alias(DEATHS), F.count(F.lit(1)).alias("Reporting")
+    )
+    by_day = Window.orderBy(DATE)
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reported = daily.select(
+        F.col(DATE).alias("reported"),
+        null_to_zero(F.sum(CONFIRMED).over(running)).cast("bigint").alias("CarriedConfirmed"),
+        null_to_zero(F.sum(DEATHS).over(running)).cast("bigint").alias("CarriedDeaths"),
+        "Reporting",
+        F.coalesce(F.date_sub(F.lead(DATE).over(by_day), 1), DATE).alias("until"),
     )
-    running = Window.orderBy(DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select(
+    return reported.select("*", F.explode(F.sequence("reported", "until")).alias(DATE)).select(
         DATE,
-        null_to_zero(F.sum(f"step_{CONFIRMED}").over(running)).cast("bigint").alias("CarriedConfirmed"),
-        null_to_zero(F.sum(f"step_{DEATHS}").over(running)).cast("bigint").alias("CarriedDeaths"),
-        null_to_zero("Reporting").cast("bigint").alias("Reporting"),
+        "CarriedConfirmed",
+        "CarriedDeaths",
+        F.when(F.col(DATE) == F.col("reported"), F.col("Reporting")).otherwise(0).cast("bigint").alias("Reporting"),
     ).orderBy(DATE)
