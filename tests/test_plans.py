@@ -7,6 +7,7 @@ import re
 import pytest
 
 from epitrend import jobs
+from epitrend.plans import export
 
 
 def executed(df) -> str:
@@ -52,3 +53,12 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_core_reports_stay_in_the_jvm(spark, sf001, job):
     plan = executed(getattr(jobs, job)(spark, sf001))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize("job", ["world_daily_totals_carried", "export_report_extracts"])
+def test_observations_are_scanned_once(spark, sf001, job, monkeypatch):
+    scans = []
+    materialise = export.materialise
+    monkeypatch.setattr(export, "materialise", lambda session, df: scans.append(executed(df)) or materialise(session, df))
+    scans.append(executed(getattr(jobs, job)(spark, sf001)))
+    assert sum(plan.count("observations.parquet") for plan in scans) == 1
