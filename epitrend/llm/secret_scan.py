@@ -10,6 +10,7 @@ identifiers and plain numbers are left out of that test.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -62,10 +63,11 @@ def secret_spans(text: str, tokens: Callable[[str], int]) -> list[Span]:
     spans = [("assign", *m.span()) for m in re.finditer(ASSIGN, text, re.ASCII) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span()) for m in re.finditer(ACCESS, text) if m.end() - m.start() >= 20]
     spans += [("hex", *m.span()) for m in re.finditer(HEX, text)]
-    known = list(spans)
+    starts, ends = (sorted(span[i] for span in spans) for i in (1, 2))
     for match in re.finditer(CANDIDATE, text):
         start, end = match.span()
-        if not any(start < e and s < end for _, s, e in known) and is_random(match[0], tokens):
+        # As many known spans end up to its start as begin before its end: none overlaps it.
+        if bisect_right(ends, start) == bisect_left(starts, end) and is_random(match[0], tokens):
             spans.append(("random", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
