@@ -4,14 +4,17 @@ Three patterns cover assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Secrets of no known form are found by token efficiency: a
 byte-pair vocabulary packs ordinary words into few tokens, while random strings
 take a token for every one or two characters. Digests of the usual lengths,
-identifiers and plain numbers are left out of that test.
+identifiers and plain numbers are left out of that test. What stands beside a
+known secret is tested by itself, and so are the parts of a path or an
+assignment, so that readable text around a random string does not hide it.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,12 +32,16 @@ HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
 # Strings that may be secrets of no known form: at least this long, with letters and digits.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SHORTEST = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
+SIGNS = "+/_=-"
 CHARS_PER_TOKEN = 1.9
 # Hexadecimal digests from MD5 to SHA-512, UUIDs, and the words of an identifier, which signs or capitals part.
 DIGEST = r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})"
 UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 WORD = r"[A-Z]?[a-z]{2,}[0-9]{0,4}|[A-Z]{2,}|[0-9]{0,8}"
+# What signs part within a candidate; a digest or UUID counts as one piece.
+PIECE = rf"(?P<plain>(?<![A-Za-z0-9])(?:{UUID}|{DIGEST})(?![A-Za-z0-9]))|[A-Za-z0-9]+"
 
 Span = tuple[str, int, int]
 
@@ -47,15 +54,46 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
-def is_random(text: str, tokens: Callable[[str], int]) -> bool:
-    """Whether a candidate packs badly into tokens and is no digest or identifier."""
-    if text.isdigit() or not re.search(r"[0-9]", text) or not re.search(r"[A-Za-z]", text):
-        return False
-    if re.fullmatch(f"{DIGEST}|{UUID}", text):
-        return False
-    if all(re.fullmatch(WORD, word) for word in re.split(r"[+/_=-]|(?<=[a-z])(?=[A-Z])", text)):
-        return False
-    return len(text) < CHARS_PER_TOKEN * tokens(text)
+def is_plain(text: str) -> bool:
+    """Whether a candidate is a number, a word, a digest or an identifier."""
+    if not re.search(r"[0-9]", text) or not re.search(r"[A-Za-z]", text) or re.fullmatch(f"{DIGEST}|{UUID}", text):
+        return True
+    return all(re.fullmatch(WORD, word) for word in re.split(r"[+/_=-]|(?<=[a-z])(?=[A-Z])", text))
+
+
+def best_runs(scores: list[float]) -> list[tuple[int, int]]:
+    """First and last place of each maximal scoring run of neighbours (Ruzzo and Tompa); every positive score is in one."""
+    # First and last place, sums of all scores before the run and up to its end, last run before it with a lower sum before.
+    runs: list[tuple[int, int, float, float, int]] = []
+    total = 0.0
+    for place, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        first, link = place, len(runs) - 1
+        while True:
+            while link >= 0 and runs[link][2] >= before:
+                link = runs[link][4]
+            if link < 0 or runs[link][3] >= total:
+                break
+            first, _, before, _, earlier = runs[link]
+            del runs[link:]
+            link = earlier
+        runs.append((first, place, before, total, link))
+    return [run[:2] for run in runs]
+
+
+def random_spans(text: str, tokens: Callable[[str], int]) -> list[tuple[int, int]]:
+    """Where a candidate packs badly into tokens: all of it, or else the neighbouring pieces that do so together."""
+    if len(text) < SHORTEST or is_plain(text):
+        return []
+    if len(text) < CHARS_PER_TOKEN * tokens(text):
+        return [(0, len(text))]
+    pieces = list(re.finditer(PIECE, text))
+    # No run of pieces gains as much as a digest or UUID costs, so none reaches across one.
+    scores = [-len(text) if p["plain"] else CHARS_PER_TOKEN * tokens(p[0]) - len(p[0]) for p in pieces]
+    spans = [(pieces[first].start(), pieces[last].end()) for first, last in best_runs(scores)]
+    return [(start, end) for start, end in spans if end - start >= SHORTEST and not is_plain(text[start:end])]
 
 
 def secret_spans(text: str, tokens: Callable[[str], int]) -> list[Span]:
@@ -63,12 +101,25 @@ def secret_spans(text: str, tokens: Callable[[str], int]) -> list[Span]:
     spans = [("assign", *m.span()) for m in re.finditer(ASSIGN, text, re.ASCII) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span()) for m in re.finditer(ACCESS, text) if m.end() - m.start() >= 20]
     spans += [("hex", *m.span()) for m in re.finditer(HEX, text)]
-    starts, ends = (sorted(span[i] for span in spans) for i in (1, 2))
+    # Stretches that known secrets cover, in order and apart.
+    known: list[list[int]] = []
+    for start, end in sorted(span[1:] for span in spans):
+        if known and start <= known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
+    ends = [end for _, end in known]
     for match in re.finditer(CANDIDATE, text):
-        start, end = match.span()
-        # As many known spans end up to its start as begin before its end: none overlaps it.
-        if bisect_right(ends, start) == bisect_left(starts, end) and is_random(match[0], tokens):
-            spans.append(("random", start, end))
+        start, stop = match.span()
+        inside = takewhile(lambda i: known[i][0] < stop, range(bisect_right(ends, start), len(known)))
+        cuts = [start, *(edge for i in inside for edge in known[i]), stop]
+        for begin, end in zip(cuts[::2], cuts[1::2]):
+            if end - begin < SHORTEST:
+                continue
+            # The sign that joins a part to a known secret belongs to neither.
+            begin += begin > start and text[begin] in SIGNS
+            end -= end < stop and text[end - 1] in SIGNS
+            spans += [("random", begin + a, begin + b) for a, b in random_spans(text[begin:end], tokens)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
