@@ -3,7 +3,9 @@
 Every string of ``WIDTH`` bytes is filed under its minimiser, the least hash of
 the shorter strings inside it, so equal strings are filed together. Neighbouring
 strings mostly share their minimiser and travel as one short text. Minimisers
-that only one document has are dropped; the rest are dealt to buckets.
+that only one document has are dropped; the rest are dealt to buckets. Where a
+minimiser stands in very many different texts, such as a header that much of the
+corpus begins with, its strings are dealt out one by one, by their own hash.
 
 A bucket sorts its texts' suffixes column by column: each round puts one more
 symbol in front of every text's suffix, taken from the Burrows-Wheeler transform
@@ -44,6 +46,8 @@ SEED = 16
 LONGEST_RUN = 32
 # Sorting takes many times a text's own size, so its buckets are small.
 SORTED_BYTES = 4 << 20
+# A minimiser with more than this part of a bucket's bytes is crowded, and its strings are dealt out singly.
+CROWDED = 1 / 4
 # Rounds between two searches for suffixes that no longer agree with a neighbour.
 PRUNE_EVERY = 4
 # A byte that UTF-8 never uses parts the texts of a collection.
@@ -86,28 +90,46 @@ class ByteBlock:
         begin = np.repeat(begin, pieces) + offset
         self.at, self.doc, self.least = at[begin], doc[begin], least[begin]
 
+    def text_hashes(self) -> np.ndarray:
+        """A hash of each run's whole text."""
+        return span_hashes(self.values, self.at, self.at + self.size + WIDTH - 1, self.powers)
+
     def minimisers(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct minimisers, and which one each run has."""
-        return np.unique(self.least, return_inverse=True)
+        """The distinct minimisers, and in how many different texts each stands."""
+        hashes, which = np.unique(self.least, return_inverse=True)
+        _, first = np.unique(self.text_hashes(), return_index=True)
+        return hashes, np.bincount(which[first], minlength=len(hashes))
 
-    def texts(self, reply: list[dict] | None, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs whose minimiser more than one document has, which text each holds, and each text's first run.
+    def texts(self, reply: list[dict] | None, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the runs whose minimiser more than one document has; which text each holds, and each text's first run.
 
+        Runs of crowded minimisers are cut into single strings, whose own hash takes the minimiser's place.
         Equal runs hold the same text; its first run is the one with the smallest key.
         """
-        hashes, which = self.minimisers()
+        hashes, which = np.unique(self.least, return_inverse=True)
         keys = self.block.keys[self.doc]
-        shared = read_reply(reply, split_by_bucket(hashes, buckets), len(hashes))
+        parts = [np.append(part, part + len(hashes)) for part in split_by_bucket(hashes, buckets)]
+        shared, crowded = read_reply(reply, parts, 2 * len(hashes)).reshape(2, -1)
         low, high = np.full(len(hashes), NO_KEY), np.full(len(hashes), np.iinfo(np.int64).min)
         np.minimum.at(low, which, keys)
         np.maximum.at(high, which, keys)
         runs = np.flatnonzero((shared | (low < high))[which])
-        text = span_hashes(self.values, self.at[runs], self.at[runs] + self.size[runs] + WIDTH - 1, self.powers)
+        single = crowded[which[runs]]
+        pieces = np.where(single, self.size[runs], 1)
+        single, runs = np.repeat(single, pieces), np.repeat(runs, pieces)
+        self.at = self.at[runs] + spans_of(np.zeros(len(pieces), np.int64), pieces)
+        self.size = np.where(single, 1, self.size[runs])
+        self.single = single
+        self.doc = self.doc[runs]
+        text = self.text_hashes()
+        self.least = np.where(single, text, self.least[runs])
         order = np.lexsort((keys[runs], text))
-        runs, text = runs[order], text[order]
-        fresh = np.ones(len(runs), bool)
+        for name in ("at", "size", "single", "doc", "least"):
+            setattr(self, name, getattr(self, name)[order])
+        text = text[order]
+        fresh = np.ones(len(text), bool)
         fresh[1:] = text[1:] != text[:-1]
-        return runs, np.cumsum(fresh) - 1, runs[fresh]
+        return np.cumsum(fresh) - 1, np.flatnonzero(fresh)
 
 
 def spans_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -151,6 +173,17 @@ def sort_suffixes(texts: np.ndarray, ends: np.ndarray, longest: int, width: int)
     return order, group
 
 
+def _shared_and_crowded(parcels: list[list[bytes]]) -> tuple[list[np.ndarray], int]:
+    """Which of each parcel's minimisers another parcel holds too, then which are crowded; and all texts of crowded ones."""
+    shared = shared_hashes([[hashes] for hashes, _ in parcels])
+    own = [unpack(hashes, "<u4") for hashes, _ in parcels]
+    values, place = np.unique(np.concatenate(own), return_inverse=True)
+    texts = np.bincount(place, np.concatenate([unpack(counts, "<u4") for _, counts in parcels]), len(values))
+    crowded = texts * (WIDTH + LONGEST_RUN - 1) > CROWDED * SORTED_BYTES
+    marks = np.split(crowded[place], np.cumsum([len(x) for x in own])[:-1])
+    return [np.append(a, b) for a, b in zip(shared, marks)], int(texts[crowded].sum())
+
+
 def _held_by_smaller_key(parcels: list[list[bytes]]) -> list[np.ndarray]:
     """Which strings of each parcel's texts also stand in a text with a smaller key, text by text."""
     sizes = [unpack(p[1], np.uint8).astype(np.int64) for p in parcels]
@@ -168,7 +201,9 @@ def _held_by_smaller_key(parcels: list[list[bytes]]) -> list[np.ndarray]:
     starts = np.cumsum(length + 1) - length
     collection = np.full(int(length.sum()) + len(length) + 1, APART, np.uint8)
     collection[spans_of(starts, length)] = data[spans_of(begin[first], length)]
-    order, group = sort_suffixes(collection, starts + length, int(length.max()), WIDTH)
+    # A string dealt out singly equals no part of another text, only its own copies.
+    single = np.concatenate([unpack(p[3], bool) for p in parcels])[first]
+    order, group = sort_suffixes(collection, (starts + length)[~single], int(length.max()), WIDTH)
     owner = least[np.searchsorted(starts, order, side="right") - 1]
     original = np.repeat(least, length + 1)
     if len(order):
@@ -189,29 +224,39 @@ def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, text: str = "text"
     """
     blocks = pack_blocks(spark, docs, text, key)
     buckets = bucket_count(blocks, SORTED_BYTES)
+    crowded_texts = spark.sparkContext.accumulator(0)
 
     def send_minimisers(row: dict) -> Iterator[tuple[int, list[bytes]]]:
-        hashes, _ = ByteBlock(row).minimisers()
+        hashes, texts = ByteBlock(row).minimisers()
         for bucket, part in enumerate(split_by_bucket(hashes, buckets)):
             if len(part):
-                yield bucket, [pack(hashes[part].astype("<u4"))]
+                yield bucket, [pack(hashes[part].astype("<u4")), pack(texts[part].astype("<u4"))]
+
+    def compare_minimisers(parcels: list[list[bytes]]) -> list[np.ndarray]:
+        marks, texts = _shared_and_crowded(parcels)
+        crowded_texts.add(texts)
+        return marks
 
     def send_texts(row: dict) -> Iterator[tuple[int, list[bytes]]]:
         block = ByteBlock(row)
-        _, _, first = block.texts(row["minimisers"], buckets)
-        for bucket, part in enumerate(split_by_bucket(block.least[first], buckets)):
+        _, first = block.texts(row["minimisers"], buckets)
+        for bucket, part in enumerate(split_by_bucket(block.least[first], text_buckets)):
             if len(part):
                 runs = first[part]
                 sizes = block.size[runs] + WIDTH - 1
                 data = block.block.data[spans_of(block.at[runs], sizes)]
-                yield bucket, [pack(data), pack(sizes.astype(np.uint8)), pack(block.block.keys[block.doc[runs]])]
+                keys = block.block.keys[block.doc[runs]]
+                yield bucket, [pack(data), pack(sizes.astype(np.uint8)), pack(keys), pack(block.single[runs])]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield _without_repeats(batch.slice(i, 1).to_pylist()[0], buckets)
+                yield _without_repeats(batch.slice(i, 1).to_pylist()[0], buckets, text_buckets)
 
-    minimisers = ask(spark, blocks, send_minimisers, shared_hashes, "minimisers")
+    minimisers = ask(spark, blocks, send_minimisers, compare_minimisers, "minimisers")
+    # Strings dealt out singly take more room than the runs they come from, so they add buckets; a task that ran twice
+    # counts twice and only makes the buckets smaller.
+    text_buckets = buckets + crowded_texts.value * LONGEST_RUN * WIDTH // SORTED_BYTES
     texts = ask(spark, with_replies(blocks, minimisers), send_texts, _held_by_smaller_key, "texts")
     kept = with_replies(blocks, minimisers, texts).mapInArrow(
         remove, "key long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -219,22 +264,22 @@ def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, text: str = "text"
     return kept.withColumnRenamed("key", key)
 
 
-def _without_repeats(row: dict, buckets: int) -> pa.RecordBatch:
+def _without_repeats(row: dict, buckets: int, text_buckets: int) -> pa.RecordBatch:
     block = ByteBlock(row)
-    runs, which, first = block.texts(row["minimisers"], buckets)
+    which, first = block.texts(row["minimisers"], buckets)
     keys, starts, lengths = block.block.keys, block.block.starts, block.block.lengths
     # Answers come text by text in the order sent, one for each string of a text.
     strings = block.size[first]
     marks = np.zeros(int(strings.sum()), bool)
     begin = np.cumsum(strings) - strings
-    parts = split_by_bucket(block.least[first], buckets)
+    parts = split_by_bucket(block.least[first], text_buckets)
     for entry in row["texts"] or []:
         place = spans_of(begin[parts[entry["bucket"]]], strings[parts[entry["bucket"]]])
         marks[place] = np.unpackbits(np.frombuffer(entry["bits"], np.uint8), count=len(place)).astype(bool)
-    later = keys[block.doc[runs]] > keys[block.doc[first]][which]
-    size = block.size[runs]
+    later = keys[block.doc] > keys[block.doc[first]][which]
+    size = block.size
     repeated = marks[spans_of(begin[which], size)] | np.repeat(later, size)
-    gone = covered(spans_of(block.at[runs], size)[repeated], WIDTH, len(block.block.data))
+    gone = covered(spans_of(block.at, size)[repeated], WIDTH, len(block.block.data))
     edges = np.diff(gone.astype(np.int8), prepend=0) == 1
     kept, removed, spans = [], [], []
     for start, length in zip(starts.tolist(), lengths.tolist()):
