@@ -5,6 +5,7 @@ from epitrend.streaming.daily_files import (
     read_landed_lines,
     stream_closed_day_totals,
     stream_daily_files,
+    stream_future_dated_lines,
     stream_world_daily_totals,
     world_daily_totals_state,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "read_landed_lines",
     "stream_closed_day_totals",
     "stream_daily_files",
+    "stream_future_dated_lines",
     "stream_world_daily_totals",
     "world_daily_totals_state",
 ]

@@ -141,6 +141,21 @@ def world_daily_totals_state(spark: SparkSession, totals_path: str) -> DataFrame
     return stored.select(DATE, "TotalConfirmed", "TotalDeaths", "Locations")
 
 
+def _dated_lines(lines: DataFrame) -> DataFrame:
+    """Well-formed dated lines with ``in_time``: whether the report day had begun when the line landed."""
+    good = parsed_lines(lines).where(F.col("reason").isNull() & F.col(DATE).isNotNull())
+    return good.withColumn("in_time", F.coalesce(F.col(DATE) <= F.to_date("landed_at"), F.lit(False)))
+
+
+def stream_future_dated_lines(
+    lines: DataFrame, future_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Store the lines that :func:`stream_closed_day_totals` leaves out because they are dated after their landing day."""
+    ahead = _dated_lines(lines).where(~F.col("in_time")).select("file_name", "line_no", "landed_at", "line", DATE)
+    writer = ahead.writeStream.format("parquet").option("path", future_path).option("checkpointLocation", checkpoint_path)
+    return _run(writer, available_now)
+
+
 def stream_closed_day_totals(
     lines: DataFrame,
     totals_path: str,
@@ -155,8 +170,12 @@ def stream_closed_day_totals(
     its day, and lines arriving for a closed day are dropped. In append mode a
     day's location maxima all leave the state store in the same micro-batch,
     so the batch sums them into that day's final totals.
+
+    A line dated after its landing day would close days that are still being
+    reported, so such lines take no part; :func:`stream_future_dated_lines`
+    stores them.
     """
-    good = parsed_lines(lines).where(F.col("reason").isNull() & F.col(DATE).isNotNull())
+    good = _dated_lines(lines).where("in_time")
     # Event time: the report day's start as a UTC instant, so one-day windows
     # (aligned to UTC) hold exactly one report day whatever the session zone.
     day_start = F.timestamp_seconds(F.unix_date(F.col(DATE)).cast("bigint") * 86400)
