@@ -11,7 +11,6 @@ a whole bucket in each step.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -168,7 +167,7 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     No piece of the split pattern spans such a place, so the parts' tokens
     joined are the whole text's tokens, and very long texts need little memory.
     """
-    start, boundary = 0, re.compile(r"(?<=\S)(?=\s)")
+    start, boundary = 0, regex.compile(r"(?<=\S)(?=\s)")
     while len(text) - start > size and (cut := boundary.search(text, start + size)):
         yield text[start : cut.start()]
         start = cut.start()
