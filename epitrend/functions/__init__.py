@@ -7,6 +7,7 @@ from epitrend.functions.numbers import (
     difference,
     floor_count,
     is_whole_int32,
+    middle,
     null_to_zero,
     read_double,
     read_whole,
@@ -19,20 +20,20 @@ from epitrend.functions.periods import (
     month_start,
     period_label,
 )
-from epitrend.functions.timestamps import UPDATE_FORMATS, parse_update_time
+from epitrend.functions.timestamps import parse_update_time
 from epitrend.functions.formatting import format_ratio
 
 __all__ = [
     "DAY_LABEL",
     "ISO_MONTH",
     "MONTH_LABEL",
-    "UPDATE_FORMATS",
     "cast_numeric",
     "difference",
     "floor_count",
     "clean_name",
     "format_ratio",
     "is_whole_int32",
+    "middle",
     "month_start",
     "name_key",
     "nfc",

@@ -5,24 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three forms LastUpdate is published in.
-UPDATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss")
-
-# The shape of each form, so a value is parsed only with the pattern it can match.
-_SHAPES = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
-)
+# The two shapes LastUpdate is published in: ISO date and time (a space or 'T' between), or 'MM/dd/yyyy HH:mm'.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_SLASHED = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 
 
 def parse_update_time(text: Column | str) -> Column:
-    """LastUpdate as a timestamp in one of the published forms; NULL when none fits.
+    """LastUpdate as the wall-clock time it states, without a zone; NULL when the text has no published form.
 
-    Each value is first matched against the shape of each form and parsed only
-    with the form it has, so no row pays for failed parse attempts.
+    No session time zone takes part, so an hour that clocks skip in some zone
+    keeps its place among the others. Dates that do not exist give NULL.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(
-        *[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt))) for shape, fmt in zip(_SHAPES, UPDATE_FORMATS)]
-    )
+    iso = F.regexp_replace(t, _SLASHED, "$3-$1-$2 $4:00")
+    return F.when(iso.rlike(_ISO), iso.try_cast("timestamp_ntz"))

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 Parquet dataset per table (``observations.parquet``, ``observation_lines.parquet``,
-``report_extracts.parquet``, ``country_aliases.parquet``). Nothing is collected:
-the caller decides the action (show, write, count). Keyword parameters of a
+``report_extracts.parquet``, ``country_aliases.parquet``). Most jobs only return
+their report and leave the action (show, write, count) to the caller; those that
+keep tables or files say so. Keyword parameters of a
 report (a country, a month, a threshold, ``n``, ``order``) pass through, for
 example ``month_cfr_ranking(spark, tables_dir, month="5-2021", min_cfr=0.02)``.
 Run one from the shell with ``python -m epitrend <job> <tables_dir> [--param k=v]``.
@@ -11,11 +12,28 @@ Run one from the shell with ``python -m epitrend <job> <tables_dir> [--param k=v
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epitrend.plans import countries, dashboard, export, ingest, primitives, quality, totals, trends, world
+from epitrend.plans import (
+    countries,
+    country_table,
+    curve_groups,
+    dashboard,
+    export,
+    extract_tables,
+    ingest,
+    primitives,
+    quality,
+    totals,
+    trends,
+    world,
+)
+from epitrend.schema import COUNTRY
 from epitrend.sources import tables as stored
 from epitrend.sources.csv_files import register_views as register_named_views
+from epitrend.sources.store import materialise, require_checkpoint_dir, save_table
 
 
 def location_month_peaks(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
@@ -251,10 +269,14 @@ def late_file_audit(spark: SparkSession, tables_dir: str, **params) -> DataFrame
 
 
 def merge_daily_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert delivered lines into the snapshots by (date, trimmed country, trimmed province)."""
-    return ingest.merge_daily_updates(
-        stored.read_observations(spark, tables_dir), stored.read_observation_lines(spark, tables_dir)
-    )
+    """Upsert delivered lines into the snapshots by (date, trimmed country, trimmed province).
+
+    The merged snapshots replace the table ``location_days``, and malformed lines
+    the table ``quarantined_lines``; a re-run with the same lines leaves both unchanged.
+    """
+    parsed = materialise(spark, ingest.parsed_lines(stored.read_observation_lines(spark, tables_dir)))
+    save_table(ingest.rejected_lines(parsed), "quarantined_lines")
+    return save_table(ingest.merge_parsed_lines(_obs(spark, tables_dir), parsed), "location_days")
 
 
 def refresh_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,12 +317,62 @@ def dedupe_location_days(spark: SparkSession, tables_dir: str, **params) -> Data
 
 
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalise names, map old country names, parse update times and drop undated or unnamed rows."""
-    return quality.clean_observations(
-        stored.read_observations(spark, tables_dir), stored.read_country_aliases(spark, tables_dir)
+    """Unify names, parse update times, drop undated or unnamed rows, and keep the result as table ``clean_observations``."""
+    clean = quality.clean_observations(_obs(spark, tables_dir), stored.read_country_aliases(spark, tables_dir))
+    return save_table(clean, "clean_observations")
+
+
+def suspicious_jumps(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Location days whose confirmed count leaps far beyond the location's usual daily step."""
+    return quality.suspicious_jumps(_obs(spark, tables_dir), **params)
+
+
+def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each location day with the time it was valid, kept as table ``snapshot_history``."""
+    return save_table(quality.snapshot_history(_obs(spark, tables_dir)), "snapshot_history")
+
+
+def _country_days(spark: SparkSession, tables_dir: str, parsed: DataFrame | None = None) -> DataFrame:
+    if parsed is None:
+        parsed = materialise(
+            spark, ingest.parsed_lines(stored.read_observation_lines(spark, tables_dir)).drop("line")
+        )
+    return country_table.country_history(
+        _obs(spark, tables_dir), parsed, stored.read_country_aliases(spark, tables_dir)
     )
 
 
+def country_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per country and calendar day from stored and delivered data, kept as table ``country_history``.
+
+    Malformed lines replace the table ``quarantined_lines``.
+    """
+    parsed = materialise(spark, ingest.parsed_lines(stored.read_observation_lines(spark, tables_dir)))
+    save_table(ingest.rejected_lines(parsed), "quarantined_lines")
+    return save_table(_country_days(spark, tables_dir, parsed), "country_history")
+
+
+def situation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals, last seven days, weekly change and reproduction number per country and for the world."""
+    return country_table.situation_report(_country_days(spark, tables_dir))
+
+
+def epidemic_waves(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Each country's epidemic waves with their length, size and deadliness."""
+    return country_table.epidemic_waves(_country_days(spark, tables_dir), **params)
+
+
+def case_to_death_delay(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Days by which deaths trail cases per country, and the fatality ratio corrected for them."""
+    return country_table.case_to_death_delay(_country_days(spark, tables_dir), **params)
+
+
+def country_curve_groups(spark: SparkSession, tables_dir: str, groups: int = 5) -> DataFrame:
+    """Countries grouped by how their new cases spread over the months, whatever their size."""
+    profiles = country_table.month_profiles(_country_days(spark, tables_dir))
+    return curve_groups.group_profiles(profiles, COUNTRY, groups)
+
+
 def location_series_monotone(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     """Each location's daily Confirmed repaired into the closest never-decreasing series."""
     return trends.location_series_monotone(stored.read_observations(spark, tables_dir), **params)
@@ -326,9 +398,31 @@ def forecast_new_cases(spark: SparkSession, tables_dir: str, **params) -> DataFr
     return trends.forecast_new_cases(stored.read_observations(spark, tables_dir), **params)
 
 
-def export_report_extracts(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """Every line of the eight extracts as (extract, _c0.._c3) text, NULL past each layout."""
-    return export.export_report_extracts(stored.read_observations(spark, tables_dir), **params)
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def export_report_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eight extracts as headerless CSV files and return their lines as (extract, _c0.._c3) text.
+
+    The files go to ``out_dir``, by default a new folder in the session's checkpoint folder.
+    """
+    out_dir = out_dir or _new_folder(spark, "report-extracts")
+    export.write_report_extracts(_obs(spark, tables_dir), out_dir)
+    return export.read_report_extracts(spark, out_dir)
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eight extracts and return all ten dashboard panels read from those files.
+
+    The files go to ``out_dir``, by default a new folder in the session's checkpoint folder.
+    """
+    return extract_tables.refresh_dashboard(_obs(spark, tables_dir), out_dir or _new_folder(spark, "report-extracts"))
+
+
+def load_extract_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each report extract into a lasting typed table and report rows and unreadable numbers."""
+    return extract_tables.load_extract_tables(stored.read_report_extracts(spark, tables_dir))
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,9 +540,9 @@ def null_to_zero(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return primitives.zero_filled(_obs(spark, tables_dir), **params)
 
 
-def cast_numeric(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """Country-month extract lines with the ratio read as a double (unreadable text gives NULL)."""
-    return primitives.typed_extract(_extract(spark, tables_dir, "country_month_cfr.csv"), **params)
+def cast_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every number field of the eight extracts read as a double (unreadable text gives NULL)."""
+    return primitives.extract_numbers(stored.read_report_extracts(spark, tables_dir))
 
 
 def arithmetic(spark: SparkSession, tables_dir: str, **params) -> DataFrame:

@@ -52,11 +52,6 @@ def ingest_observation_files(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).select("file_name", "line_no", landing_time(), *OBSERVATION_COLUMNS)
 
 
-def write_observation_table(rows: DataFrame, path: str) -> None:
-    """Write the typed observation table, replacing it on a re-run."""
-    rows.write.mode("overwrite").parquet(path)
-
-
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
     """Every malformed data line per delivery, unchanged, with the reason it was rejected."""
     return rejected_lines(parsed_lines(lines)).select(
@@ -131,7 +126,7 @@ def target_candidates(target: DataFrame) -> DataFrame:
     return kept.select(
         *_trimmed_key(),
         F.lit(0).alias("src"),
-        parse_update_time(LAST_UPDATE).cast("timestamp_ntz").alias("o1"),
+        parse_update_time(LAST_UPDATE).alias("o1"),
         F.col("SNo").cast("bigint").alias("o2"),
         *PAYLOAD,
         F.lit(None).cast("string").alias("file_name"),
@@ -140,8 +135,8 @@ def target_candidates(target: DataFrame) -> DataFrame:
 
 
 def pick_winners(candidates: DataFrame) -> DataFrame:
-    """One row per key: the largest (src, o1, o2), NULLs smallest; lines (src 1) beat stored rows."""
-    order_and_payload = F.struct("src", "o1", "o2", *PAYLOAD, "file_name", "landed_at")
+    """One row per key: the largest (src, o1, o2, file_name), NULLs smallest; lines (src 1) beat stored rows."""
+    order_and_payload = F.struct("src", "o1", "o2", "file_name", *PAYLOAD, "landed_at")
     won = candidates.groupBy(*KEY).agg(F.max(order_and_payload).alias("w"))
     return won.select(
         *KEY,
@@ -153,6 +148,12 @@ def pick_winners(candidates: DataFrame) -> DataFrame:
     )
 
 
+def merge_parsed_lines(target: DataFrame, parsed: DataFrame) -> DataFrame:
+    """:func:`merge_daily_updates` for lines that were parsed before."""
+    merged = pick_winners(target_candidates(target).unionByName(line_candidates(parsed)))
+    return merged.select(*KEY, *PAYLOAD, "FromUpdate")
+
+
 def merge_daily_updates(target: DataFrame, lines: DataFrame) -> DataFrame:
     """Upsert delivered lines into the snapshots by (date, trimmed country, trimmed province).
 
@@ -160,8 +161,7 @@ def merge_daily_updates(target: DataFrame, lines: DataFrame) -> DataFrame:
     number); otherwise the stored row with the latest LastUpdate (then SNo).
     Malformed lines are ignored here; :func:`quarantine_malformed_lines` keeps them.
     """
-    merged = pick_winners(target_candidates(target).unionByName(update_candidates(lines)))
-    return merged.select(*KEY, *PAYLOAD, "FromUpdate")
+    return merge_parsed_lines(target, parsed_lines(lines))
 
 
 def world_monthly_totals(location_days: DataFrame) -> DataFrame:

@@ -38,6 +38,8 @@ from epitrend.schema import (
     COUNTRY,
     DATE,
     DEATHS,
+    EXTRACT_FIELDS,
+    EXTRACT_NUMBERS,
     LOCATION,
     OBSERVATION_COLUMNS,
     PROVINCE,
@@ -161,10 +163,12 @@ def zero_filled(obs: DataFrame) -> DataFrame:
     )
 
 
-def typed_extract(lines: DataFrame) -> DataFrame:
-    """Country-month extract lines with the ratio read as a double (unreadable text gives NULL)."""
-    return lines.select(
-        F.col("_c0").alias("Country"), F.col("_c1").alias("Month"), cast_numeric("_c2", "double").alias("cfr")
+def extract_numbers(extracts: DataFrame) -> DataFrame:
+    """Every number field of the extracts' lines: where it stands, its text, and that text as a double."""
+    fields = extracts.unpivot(["extract", "line_no"], list(EXTRACT_FIELDS), "Field", "Text")
+    numeric = [F.struct(F.lit(name), F.lit(field)) for name, held in EXTRACT_NUMBERS.items() for field in held]
+    return fields.where(F.struct("extract", "Field").isin(numeric)).select(
+        F.col("extract").alias("Extract"), F.col("line_no").alias("LineNo"), "Field", "Text", cast_numeric("Text").alias("Number")
     )
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrend.functions.names import clean_name
+from epitrend.functions.numbers import middle
 from epitrend.functions.timestamps import parse_update_time
 from epitrend.operators.aggregates import peak_by_period
+from epitrend.plans.naming import unify_names
 from epitrend.schema import (
     CONFIRMED,
     COUNTERS,
@@ -168,52 +170,22 @@ def dedupe_location_days(obs: DataFrame) -> DataFrame:
 
 
 def clean_observations(obs: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Normalise names, map old country names, parse update times and drop undated or unnamed rows.
+    """Unify names, parse update times and drop undated or unnamed rows.
 
-    Names are cleaned by NFC normalisation and trimming; an empty province
-    becomes NULL. A cleaned country equal (ignoring case) to a cleaned alias
-    becomes that alias's country. Names equal ignoring case are then written as
-    their most frequent spelling, ties to the smallest in code-point order.
-
-    The country mapping is computed over distinct spellings only (a small
-    table: one row per published spelling), then joined back to the rows;
-    adaptive execution broadcasts it at run time when it is small and splits a
-    hot country's partition when it is not.
+    Names are made uniform by :func:`epitrend.plans.naming.unify_names`; update
+    times are shown as session-zone timestamps. Cleaning cleaned rows changes nothing.
     """
-    kept = obs.where(F.col(DATE).isNotNull() & F.col(COUNTRY).isNotNull())
-    spellings = kept.groupBy(F.col(COUNTRY).alias("raw")).agg(F.count(F.lit(1)).alias("n"))
-    cleaned = spellings.withColumn("c", clean_name("raw"))
-    alias_map = (
-        aliases.select(F.lower(clean_name("alias")).alias("akey"), clean_name("country").alias("target"))
-        .groupBy("akey")
-        .agg(F.min("target").alias("target"))
-    )
-    mapped = cleaned.join(alias_map, F.lower(F.col("c")) == F.col("akey"), "left").select(
-        "raw", "n", F.coalesce("target", "c").alias("c")
-    )
-    freq = mapped.groupBy(F.lower("c").alias("k"), "c").agg(F.sum("n").alias("freq"))
-    # Most frequent spelling per case-insensitive name; ties to the smallest in code-point order.
-    rank = F.row_number().over(Window.partitionBy("k").orderBy(F.col("freq").desc(), F.col("c").asc()))
-    best = freq.withColumn("_r", rank).where(F.col("_r") == 1).select("k", F.col("c").alias("canonical"))
-    mapping = mapped.join(best, F.lower("c") == F.col("k")).select("raw", "canonical")
-    joined = kept.join(mapping, F.col(COUNTRY) == F.col("raw"))
-    province = F.nullif(clean_name(PROVINCE), F.lit(""))
-    return joined.select(
+    clean = unify_names(obs.where(F.col(DATE).isNotNull()), aliases)
+    return clean.select(
         F.col(SNO).cast("bigint").alias(SNO),
         DATE,
-        province.alias(PROVINCE),
-        F.col("canonical").alias(COUNTRY),
-        parse_update_time(LAST_UPDATE).alias(LAST_UPDATE),
+        PROVINCE,
+        COUNTRY,
+        parse_update_time(LAST_UPDATE).cast("timestamp").alias(LAST_UPDATE),
         *COUNTERS,
     )
 
 
-def write_clean_observations(cleaned: DataFrame, path: str) -> None:
-    """Write the cleaned table, replacing it on a re-run."""
-    cleaned.write.mode("overwrite").parquet(path)
-
-
-
 def location_reporting_lag(obs: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per location, how long after the snapshot day its records were last updated.
 
@@ -222,7 +194,7 @@ def location_reporting_lag(obs: DataFrame, late_hours: float = 48.0) -> DataFram
     out. Reports counts such rows, LateReports those later than ``late_hours``.
     """
     updated = parse_update_time(LAST_UPDATE)
-    lag = (F.unix_timestamp(updated) - F.unix_timestamp(F.col(DATE).cast("timestamp"))) / 3600.0
+    lag = (F.unix_timestamp(updated) - F.unix_timestamp(F.col(DATE).cast("timestamp_ntz"))) / 3600.0
     rows = obs.where(F.col(DATE).isNotNull()).select(*LOCATION, lag.alias("lag")).where(F.col("lag").isNotNull())
     return rows.groupBy(*LOCATION).agg(
         F.count(F.lit(1)).alias("Reports"),
@@ -230,3 +202,62 @@ def location_reporting_lag(obs: DataFrame, late_hours: float = 48.0) -> DataFram
         F.max("lag").alias("MaxLagHours"),
         F.count(F.when(F.col("lag") > late_hours, 1)).alias("LateReports"),
     )
+
+
+def suspicious_jumps(obs: DataFrame, factor: float = 10.0, steps: int = 28) -> DataFrame:
+    """Location days whose confirmed count leaps far beyond the location's usual daily step.
+
+    A day's step is its largest Confirmed less the larger of the two before it,
+    so the fall after an over-report does not make the next day look steep. The
+    step is judged against the median of the ``steps`` steps before it and their
+    median absolute deviation, both kept in an array no longer than that. A
+    location has one row per reported day here, so its window never outgrows the calendar.
+    """
+    peaks = peak_by_period(obs.where(F.col(DATE).isNotNull()), LOCATION, DATE, "day", [CONFIRMED], period=DATE)
+    by_day = Window.partitionBy(*LOCATION).orderBy(DATE)
+    known = peaks.where(F.col(CONFIRMED).isNotNull())
+    before = F.greatest(F.lag(CONFIRMED, 1).over(by_day), F.lag(CONFIRMED, 2).over(by_day))
+    step = F.when(F.lag(CONFIRMED, 2).over(by_day).isNotNull(), F.col(CONFIRMED).cast("bigint") - before)
+    later = by_day.rowsBetween(1, Window.unboundedFollowing)
+    stepped = known.select(
+        *LOCATION, DATE, CONFIRMED, step.alias("Step"), (F.min(CONFIRMED).over(later) < F.col(CONFIRMED)).alias("fell")
+    )
+    judged = (
+        stepped.withColumn("recent", F.collect_list("Step").over(by_day.rowsBetween(-steps, -1)))
+        .where(F.size("recent") == steps)
+        .withColumn("Usual", middle(F.col("recent")))
+        .withColumn("Spread", middle(F.transform("recent", lambda s: F.abs(s - F.col("Usual")))))
+    )
+    limit = F.col("Usual") + factor * F.greatest(F.col("Spread"), F.lit(1.0))
+    return judged.where(F.col("Step") > limit).select(
+        *LOCATION, DATE, CONFIRMED, "Step", "Usual", "Spread", F.coalesce("fell", F.lit(False)).alias("Reverted")
+    )
+
+
+def snapshot_history(obs: DataFrame) -> DataFrame:
+    """Every version of each location day's counts with the time it was valid.
+
+    Records of a location day follow each other by update time (unreadable ones
+    share one earliest time), and of equal times the largest SNo counts. A record
+    that repeats the counts before it starts no version. A version is valid until
+    the next one starts; the current version has no end. Repeated records are
+    merged before the shuffle, so a window holds one row per distinct update time.
+    """
+    key = [DATE, *LOCATION]
+    record = F.max(F.struct(SNO, LAST_UPDATE, *COUNTERS)).alias("r")
+    records = (
+        obs.where(F.col(DATE).isNotNull()).groupBy(*key, parse_update_time(LAST_UPDATE).alias("t")).agg(record)
+    )
+    in_time = Window.partitionBy(*key).orderBy(F.col("t").asc_nulls_first())
+    counts = F.struct(*[F.col(f"r.{c}").alias(c) for c in COUNTERS])
+    versions = (
+        records.select(*key, "t", counts.alias("v"))
+        .withColumn("old", F.lag("v").over(in_time))
+        .where(~F.col("v").eqNullSafe(F.col("old")))
+    )
+    return versions.select(
+        *key,
+        *[F.col(f"v.{c}").alias(c) for c in COUNTERS],
+        F.col("t").cast("timestamp").alias("ValidFrom"),
+        F.lead("t").over(in_time).cast("timestamp").alias("ValidTo"),
+    )

@@ -67,6 +67,12 @@ EXTRACT_LAYOUTS = {
     "monthly_cumulative_cases.csv": 2,
 }
 
+# The fields of each extract that hold numbers; the others hold text.
+EXTRACT_NUMBERS = {name: ("_c1",) for name in EXTRACT_LAYOUTS} | {
+    "country_month_cfr.csv": ("_c2",),
+    "world_monthly_cfr.csv": ("_c1", "_c2", "_c3"),
+}
+
 ALIASES_SCHEMA = T.StructType(
     [T.StructField("alias", T.StringType(), False), T.StructField("country", T.StringType(), False)]
 )

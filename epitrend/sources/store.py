@@ -10,7 +10,8 @@ which cuts the lineage back to the files about to be replaced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,27 @@ def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     path = f"{folder.rstrip('/')}/staged-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a catalog table that later sessions find by name, replacing it on a re-run.
+
+    The files lie under the warehouse folder, and the table is registered with
+    that place, so a session whose catalog does not know the table yet can still
+    replace it.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
+def run_together(write: Callable, items: Iterable) -> list:
+    """Results of ``write(item)`` for each item, with the Spark jobs of all items submitted at once.
+
+    For a handful of small outputs, which one after another would leave most of
+    the cluster idle.
+    """
+    items = list(items)
+    with ThreadPool(max(1, len(items))) as pool:
+        return pool.map(write, items)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from epitrend.plans import export, ingest, updates
-from epitrend.schema import EXTRACT_FIELDS
+from epitrend import jobs
+from epitrend.plans import export, extract_tables, ingest, quality, updates
+from epitrend.schema import ALIASES_SCHEMA, EXTRACT_FIELDS, LINES_SCHEMA, OBSERVATION_SCHEMA
 from epitrend.sources.csv_files import read_extract
 from epitrend.sources.tables import read_observation_lines, read_observations
 from tests.compare import rows_equal
@@ -96,3 +99,70 @@ def test_missing_table_reads_empty_but_other_errors_raise(spark, workdir):
     assert read_or_empty(spark, str(workdir / "absent"), schema).count() == 0
     with pytest.raises(Exception):
         read_or_empty(spark, "bad://scheme/path", schema)
+
+
+def test_cleaning_twice_changes_nothing(spark):
+    """Made-up names: an alias of an alias, two aliases of each other, padding and case."""
+    names = ["old", " Old ", "middle", "New", "new", "new", "left", "Right", "  ", "plain"]
+    days = [(i, dt.date(2021, 1, 1), " ", n, "2021-01-02 03:00:00", i, 0, 0) for i, n in enumerate(names)]
+    obs = spark.createDataFrame(days, OBSERVATION_SCHEMA)
+    aliases = spark.createDataFrame(
+        [("old", "Middle"), ("middle", "New"), ("left", "Right"), ("right", "Left")], ALIASES_SCHEMA
+    )
+    once = quality.clean_observations(obs, aliases)
+    assert {r["CountryOrRegion"] for r in once.collect()} == {"New", "Left", "", "plain"}
+    again = once.withColumn("LastUpdate", F.date_format("LastUpdate", "yyyy-MM-dd HH:mm:ss"))
+    ok, why = rows_equal(rows(quality.clean_observations(again, aliases)), rows(once))
+    assert ok, why
+
+
+def test_later_update_wins_in_every_time_zone(spark):
+    """02:30 on 14 March 2021 does not exist in New York; 03:10 is later all the same."""
+    day = dt.date(2021, 3, 13)
+    texts = ["2021-03-14 02:30:00", "03/14/2021 03:10", "2021-02-30 10:00:00"]
+    obs = spark.createDataFrame([(9 - i, day, None, "A", t, i, 0, 0) for i, t in enumerate(texts)], OBSERVATION_SCHEMA)
+    no_lines = spark.createDataFrame([], LINES_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r["Confirmed"] for r in quality.dedupe_location_days(obs).collect()] == [1]
+            assert [r["Confirmed"] for r in ingest.merge_daily_updates(obs, no_lines).collect()] == [1]
+            assert [r["totCumCases"] for r in ingest.refresh_monthly_totals(obs, no_lines).collect()] == [1]
+            assert quality.location_reporting_lag(obs).first()["MaxLagHours"] == 27 + 1 / 6
+            # Unreadable, 02:30 and 03:10 follow each other.
+            versions = {r["Confirmed"]: r["ValidTo"] is None for r in quality.snapshot_history(obs).collect()}
+            assert versions == {2: False, 0: False, 1: True}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_current_versions_hold_the_deduplicated_counts(spark, sf001):
+    obs = read_observations(spark, sf001)
+    current = quality.snapshot_history(obs).where("ValidTo IS NULL")
+    cols = ["ObservationDate", "CountryOrRegion", "ProvinceOrState", "Confirmed", "Deaths", "Recovered"]
+    ok, why = rows_equal(rows(current.select(*cols)), rows(quality.dedupe_location_days(obs).select(*cols)))
+    assert ok, why
+
+
+def test_extract_tables_last_and_are_replaced(spark, sf001):
+    for _ in range(2):
+        report = {r["TableName"]: r["LoadedRows"] for r in jobs.load_extract_tables(spark, sf001).collect()}
+    assert len(report) == 8
+    later = spark.newSession()
+    for name, held in report.items():
+        assert later.table(name).count() == held
+    assert later.table("world_monthly_cfr").schema.simpleString() == "struct<_c0:string,_c1:double,_c2:double,_c3:double>"
+
+
+def test_dashboard_from_files_equals_its_queries_on_the_lines(spark, sf001):
+    got = rows(jobs.refresh_dashboard(spark, sf001))
+    lines = export.export_report_extracts(read_observations(spark, sf001)).cache()
+    want = []
+    for panel, extract in extract_tables.PANELS.items():
+        for row in panel(lines.where(F.col("extract") == extract).select(*EXTRACT_FIELDS)).collect():
+            want.append((panel.__name__, row[0], None if row[1] is None else float(row[1])))
+    lines.unpersist()
+    assert len({r[0] for r in got}) >= 8
+    ok, why = rows_equal(got, want)
+    assert ok, why
