@@ -18,6 +18,7 @@ from epitrend.llm import (
     byte_bpe,
     chat_rotation,
     decontamination,
+    license_scan,
     near_dedup,
     quality,
     secret_scan,
@@ -146,3 +147,23 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered from each speaker's side, with the spans to learn from."""
     return chat_rotation.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses of every document: where known names stand, all labels, and the share of the best-matching template."""
+    found = license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+    named = F.filter("licenses", lambda place: place["named"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda place: place["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(named, lambda place: place["start"])).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda place: place["share"])), F.lit(0.0)).alias("score"),
+    )
