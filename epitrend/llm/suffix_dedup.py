@@ -42,7 +42,7 @@ from epitrend.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 WIDTH = 50
-SEED = 16
+SEED = 22
 LONGEST_RUN = 32
 # Sorting takes many times a text's own size, so its buckets are small.
 SORTED_BYTES = 4 << 20
@@ -147,30 +147,32 @@ def sort_suffixes(texts: np.ndarray, ends: np.ndarray, longest: int, width: int)
     Suffixes too short to reach ``width`` symbols are no longer added near the end,
     and those whose common prefix with both neighbours has ended leave now and then.
     """
-    order = np.zeros(0, np.int32)
+    before = np.zeros(0, np.int32)  # place of the symbol before each suffix
     group = np.zeros(0, np.int32)
-    ends = ends.astype(np.int32)
+    ends = ends.astype(np.int32) - 1
     for turn in range(longest):
         growing = turn <= longest - width
         if growing:
-            order = np.concatenate([ends, order])
-        transform = texts[order - 1]
+            before = np.concatenate([ends, before])
+        transform = texts[before]
         by_symbol = np.argsort(transform, kind="stable")
         transform = transform[by_symbol]
         by_symbol = by_symbol[: np.searchsorted(transform, APART)]
         transform = transform[: len(by_symbol)]
-        order = order[by_symbol] - 1
+        before = before[by_symbol]
+        before -= 1
         if turn >= longest - width:
-            group = np.zeros(len(order), np.int32) if growing else group[by_symbol]
-            parted = np.zeros(len(order), bool)
-            parted[1:] = (transform[1:] != transform[:-1]) | (group[1:] != group[:-1])
+            group = np.zeros(len(before), np.int32) if growing else group[by_symbol]
+            parted = np.zeros(len(before), bool)
+            np.not_equal(transform[1:], transform[:-1], out=parted[1:])
+            parted[1:] |= group[1:] != group[:-1]
             if turn % PRUNE_EVERY == 0 or turn == longest - 1:
                 alone = parted.copy()
                 alone[:1] = True
                 alone[:-1] &= alone[1:]
-                order, parted = order[~alone], parted[~alone]
+                before, parted = before[~alone], parted[~alone]
             group = np.cumsum(parted, dtype=np.int32)
-    return order, group
+    return before + 1, group
 
 
 def _shared_and_crowded(parcels: list[list[bytes]]) -> tuple[list[np.ndarray], int]:
