@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,6 +34,28 @@ def small_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SL
             yield batch.slice(start)
 
 
+def give_back_memory() -> None:
+    """Hand memory that Arrow and the C library hold in reserve back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """The same function for ``mapInArrow``, whose worker gives memory back after each task.
+
+    Python workers outlive their task and wait for the next one, in which another
+    stage may need the memory for workers of its own.
+    """
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+
+    return wrapped
+
+
 def text_or_empty(name: str) -> Column:
     """The text column with NULL read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

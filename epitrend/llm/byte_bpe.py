@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitrend.llm.batches import small_slices, text_or_empty
+from epitrend.llm.batches import small_slices, text_or_empty, tidy
 from epitrend.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -204,7 +204,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", key: str = "doc_id
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(ids, pa.binary())], ["key", "token_ids"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    encoded = rows.mapInArrow(run, f"key {kind}, token_ids binary")
+    encoded = rows.mapInArrow(tidy(run), f"key {kind}, token_ids binary")
     return encoded.select(
         F.col("key").alias(key), "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
     )
@@ -223,4 +223,4 @@ def decode(encoded: DataFrame, ranks: bytes, column: str = "token_ids") -> DataF
             ]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], schema.names)
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(tidy(run), schema)

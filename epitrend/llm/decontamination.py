@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitrend.llm.batches import small_slices, text_or_empty
+from epitrend.llm.batches import small_slices, text_or_empty, tidy
 from epitrend.llm.hashing import BASES, Powers, byte_table, byte_values, span_hashes, window_hashes, word_spans
 from epitrend.workers import ship_with_tasks
 
@@ -219,7 +219,7 @@ def find_leaks(docs: DataFrame, index: ItemIndex, text: str = "text", key: str =
 
     names = ["key", "item_id", "score", "question_overlap", "answer_overlap"]
     kind = rows.schema["key"].dataType.simpleString()
-    found = rows.mapInArrow(run, f"key {kind}, item_id long, score double, question_overlap double, answer_overlap double")
+    found = rows.mapInArrow(tidy(run), f"key {kind}, item_id long, score double, question_overlap double, answer_overlap double")
     return found.withColumnRenamed("key", key)
 
 
@@ -232,4 +232,4 @@ def drop_leaked(docs: DataFrame, index: ItemIndex, text: str = "text") -> DataFr
             keep[[row for row, *_ in index.leaks([(t or "").encode() for t in part.column(text).to_pylist()])]] = False
             yield part.filter(pa.array(keep))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epitrend.llm.batches import small_slices
+from epitrend.llm.batches import give_back_memory, small_slices, tidy
 from epitrend.llm.components import connected
 from epitrend.llm.hashing import BASES, SPACES, Powers, byte_table, byte_values, mix, span_hashes, word_spans
 from epitrend.llm.tiles import spanning_links, tile_pairs
@@ -180,7 +180,7 @@ def sign(spark: SparkSession, docs: DataFrame, text: str, key: str) -> DataFrame
             ]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return materialise(spark, rows.mapInArrow(run, schema))
+    return materialise(spark, rows.mapInArrow(tidy(run), schema))
 
 
 def classify(spark: SparkSession, signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -216,6 +216,8 @@ def classify(spark: SparkSession, signed: DataFrame, threshold: float = THRESHOL
         pairs = spanning_links(linked, left, right)
         a, b = (np.array([p[i] for p in pairs], np.int64) for i in (0, 1))
         some = np.flatnonzero(links)
+        if len(node) >= TILE:
+            give_back_memory()
         return pa.table(
             {
                 "a": np.concatenate([node[a], node[some]]),
@@ -278,4 +280,4 @@ def drop_near_duplicates(
             columns.insert(place, pa.array(texts, pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return kept.select("rest", "packed").mapInArrow(unpack, docs.schema)
+    return kept.select("rest", "packed").mapInArrow(tidy(unpack), docs.schema)

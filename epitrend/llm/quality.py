@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitrend.llm.batches import small_slices, text_or_empty
+from epitrend.llm.batches import small_slices, text_or_empty, tidy
 from epitrend.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -162,7 +162,7 @@ def fit_quality(
             yield pa.RecordBatch.from_arrays(columns, ["key", "label", "features"])
 
     kind = chosen.schema["key"].dataType.simpleString()
-    table = chosen.mapInArrow(run, f"key {kind}, label int, features binary").toArrow().sort_by("key")
+    table = chosen.mapInArrow(tidy(run), f"key {kind}, label int, features binary").toArrow().sort_by("key")
     found = [np.frombuffer(x, "<u4").astype(np.int64) for x in table["features"].to_pylist()]
     return fit(found, np.array(table["label"].to_pylist(), int) == 1)
 
@@ -181,7 +181,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", key:
             yield pa.RecordBatch.from_arrays([part.column("key"), scores], ["key", "score"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key)
+    return rows.mapInArrow(tidy(run), f"key {kind}, score double").withColumnRenamed("key", key)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", threshold: float = KEEP_FROM) -> DataFrame:
@@ -192,4 +192,4 @@ def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", threshol
             keep = [model.score((t or "").encode()) >= threshold for t in part.column(text).to_pylist()]
             yield part.filter(pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitrend.llm.batches import small_slices, text_or_empty
+from epitrend.llm.batches import small_slices, text_or_empty, tidy
 from epitrend.llm.byte_bpe import parse_ranks
 from epitrend.workers import ship_with_tasks
 
@@ -143,7 +143,7 @@ def find_secrets(docs: DataFrame, ranks: bytes, text: str = "text", key: str = "
 
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"key {kind}, secrets array<struct<kind: string, start: long, end: long>>"
-    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(tidy(run), schema).withColumnRenamed("key", key)
 
 
 def mask(text: str, spans: list[Span], mark: str) -> str:
@@ -166,4 +166,4 @@ def mask_secrets(docs: DataFrame, ranks: bytes, text: str = "text", mark: str =
             texts = [t and mask(t, secret_spans(t, tokens), mark) for t in part.column(place).to_pylist()]
             yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)
