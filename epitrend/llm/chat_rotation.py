@@ -22,6 +22,11 @@ SYSTEM = "system"
 END = "<|end|>\n"
 
 
+def harmless(text: str | None) -> str:
+    """The text with a space inside its own control marks, so that it can neither end its turn nor begin another."""
+    return (text or "").replace("<|", "< |")
+
+
 def render(turns: list[dict], speaker: str) -> tuple[str, list[dict]]:
     """The turns' text from the speaker's side, and start and end of what the speaker says.
 
@@ -30,14 +35,14 @@ def render(turns: list[dict], speaker: str) -> tuple[str, list[dict]]:
     """
     parts, masks, size = [], [], 0
     for turn in turns:
-        role, text = turn["role"], turn["text"] or ""
+        role, text = turn["role"], harmless(turn["text"])
         if role == speaker:
             header = "<|assistant|>\n"
             masks.append({"start": size + len(header), "end": size + len(header) + len(text) + len(END)})
         elif role == SYSTEM:
             header = "<|system|>\n"
         else:
-            header = "<|user|>\n" if role is None else f"<|user name={role}|>\n"
+            header = "<|user|>\n" if role is None else f"<|user name={harmless(role)}|>\n"
         parts.append(header + text + END)
         size += len(parts[-1])
     return "".join(parts), masks
@@ -52,7 +57,8 @@ def rotate_perspectives(
     rows are repeated turns. Conversations come in parts of ``PART_TURNS`` turn
     numbers, which joined in order are the whole dialogue, so a very long one is
     spread over many tasks. Speakers are all roles but ``SYSTEM``; a conversation
-    without any has no rendering. A NULL role is an unnamed user, a NULL text is
+    without any has no rendering. Control marks inside texts and names are made
+    harmless. A NULL role is an unnamed user, a NULL text is
     empty, a NULL turn number comes first, and a turn without a conversation is a
     conversation of its own.
     """
