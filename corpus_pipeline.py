@@ -43,9 +43,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, checked to decode to its text again."""
+    """Token ids of every document, and a digest of the text that they decode to.
+
+    Encoder and decoder each hold a vocabulary and many pieces of text, so they
+    run one after the other.
+    """
     ranks = jobs.read_split_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.decode(materialise(spark, byte_bpe.encode(docs, ranks)), ranks)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 

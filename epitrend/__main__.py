@@ -1,6 +1,7 @@
 """Run one job from the shell: ``python -m epitrend <job> <tables_dir> [--param K=V] [--out PATH]``.
 
-Without ``--out`` the first rows are printed; with it the result is written as
+Without ``--out`` the first rows are printed, followed by the tables that the
+report is read together with; with it the result is written as
 Parquet (or as one headerless CSV with ``--csv``). The session comes from
 ``spark-submit`` or the environment; no master or partition count is set here.
 """
@@ -17,6 +18,15 @@ from epitrend import jobs
 from epitrend.sources.csv_files import write_extract
 
 
+# Tables that a report is read together with: printed after it, with these parameters.
+SHOWN_WITH = {
+    "worldwide_deaths": {"top_countries_by_deaths": {"n": 5}},
+    "worldwide_cases": {"top_countries_by_cases": {"n": 20}},
+    "cfr_by_country_month": {"top_location_by_cases": {}},
+    "world_monthly_cfr": {"location_month_peaks": {}, "world_monthly_cumulative": {}, "world_monthly_previous": {}},
+}
+
+
 def available_jobs() -> dict:
     return {
         name: fn
@@ -57,6 +67,9 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
+        for name, settings in SHOWN_WITH.get(args.job, {}).items():
+            print(name)
+            catalogue[name](spark, args.tables_dir, **settings).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -30,3 +30,16 @@ def test_command_line_writes_parquet(spark, sf001, workdir):
     main(["top_countries_by_deaths", sf001, "--param", "n=3", "--out", out])
     written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert written == sorted(tuple(r) for r in jobs.top_countries_by_deaths(spark, sf001, n=3).collect())
+
+
+def test_command_line_shows_the_tables_read_together(spark, sf001, capsys):
+    from epitrend.__main__ import SHOWN_WITH, main
+
+    for job, others in SHOWN_WITH.items():
+        main([job, sf001])
+        shown = capsys.readouterr().out
+        tables = [getattr(jobs, job)(spark, sf001)]
+        tables += [getattr(jobs, name)(spark, sf001, **settings) for name, settings in others.items()]
+        for table in tables:
+            assert all(column in shown for column in table.columns)
+        assert shown.count("+\n|") >= len(tables)

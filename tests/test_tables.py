@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitrend import jobs
 from epitrend.plans import export, extract_tables, ingest, quality, updates
 from epitrend.schema import ALIASES_SCHEMA, EXTRACT_FIELDS, LINES_SCHEMA, OBSERVATION_SCHEMA
-from epitrend.sources.csv_files import read_extract
+from epitrend.sources.csv_files import load_table, read_extract
 from epitrend.sources.tables import read_observation_lines, read_observations
 from tests.compare import rows_equal
 
@@ -166,3 +166,13 @@ def test_dashboard_from_files_equals_its_queries_on_the_lines(spark, sf001):
     assert len({r[0] for r in got}) >= 8
     ok, why = rows_equal(got, want)
     assert ok, why
+
+
+def test_loaded_table_is_found_by_name_later(spark, workdir):
+    """Two made-up report lines, one of them malformed."""
+    (workdir / "in.csv").write_text("any header\n1,2021-01-01,,A,,5,1,0\n2,01/01/2021,,A,,5,1,0\n")
+    for _ in range(2):
+        load_table(spark, str(workdir / "in.csv"), "loaded_reports", str(workdir / "typed"))
+    loaded = spark.newSession().table("loaded_reports")
+    assert loaded.columns == OBSERVATION_SCHEMA.names
+    assert sorted(str(r["Confirmed"]) for r in loaded.collect()) == ["5", "None"]
