@@ -65,7 +65,7 @@ def difference(a: Column | str, b: Column | str) -> Column:
 
 def middle(values: Column | str) -> Column:
     """Median of an array of numbers as a double: the mean of the two middle ones when their count is even."""
-    ordered = F.array_sort(values)
+    ordered = F.sort_array(values)
     size = F.size(ordered)
     low, high = F.get(ordered, F.floor((size - 1) / 2).cast("int")), F.get(ordered, F.floor(size / 2).cast("int"))
     return (low.cast("double") + high.cast("double")) / 2

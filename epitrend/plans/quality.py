@@ -218,19 +218,21 @@ def suspicious_jumps(obs: DataFrame, factor: float = 10.0, steps: int = 28) -> D
     known = peaks.where(F.col(CONFIRMED).isNotNull())
     before = F.greatest(F.lag(CONFIRMED, 1).over(by_day), F.lag(CONFIRMED, 2).over(by_day))
     step = F.when(F.lag(CONFIRMED, 2).over(by_day).isNotNull(), F.col(CONFIRMED).cast("bigint") - before)
-    later = by_day.rowsBetween(1, Window.unboundedFollowing)
-    stepped = known.select(
-        *LOCATION, DATE, CONFIRMED, step.alias("Step"), (F.min(CONFIRMED).over(later) < F.col(CONFIRMED)).alias("fell")
-    )
+    stepped = known.select(*LOCATION, DATE, CONFIRMED, step.alias("Step"))
     judged = (
         stepped.withColumn("recent", F.collect_list("Step").over(by_day.rowsBetween(-steps, -1)))
         .where(F.size("recent") == steps)
         .withColumn("Usual", middle(F.col("recent")))
         .withColumn("Spread", middle(F.transform("recent", lambda s: F.abs(s - F.col("Usual")))))
+        .drop("recent")
     )
+    # Read backwards, the later days are a running frame, which costs one step a row. This window stands last: a
+    # filter does not move below it, where it would work out the medians again and again.
+    later = Window.partitionBy(*LOCATION).orderBy(F.col(DATE).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    known_end = judged.withColumn("Reverted", F.coalesce(F.min(CONFIRMED).over(later) < F.col(CONFIRMED), F.lit(False)))
     limit = F.col("Usual") + factor * F.greatest(F.col("Spread"), F.lit(1.0))
-    return judged.where(F.col("Step") > limit).select(
-        *LOCATION, DATE, CONFIRMED, "Step", "Usual", "Spread", F.coalesce("fell", F.lit(False)).alias("Reverted")
+    return known_end.where(F.col("Step") > limit).select(
+        *LOCATION, DATE, CONFIRMED, "Step", "Usual", "Spread", "Reverted"
     )
 
 
