@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from epitrend.llm.batches import small_slices, text_or_empty, tidy
 from epitrend.llm.hashing import BASES, Powers, byte_table, byte_values, span_hashes, window_hashes, word_spans
+from epitrend.sources.store import materialise
 from epitrend.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -59,14 +61,26 @@ class Words:
         return width, window_hashes(words, width, self.windows)
 
 
+class TermStatistics(NamedTuple):
+    """What scores take from the whole benchmark: items with words, their lengths, and how many hold each term."""
+
+    items: int
+    mean_words: float
+    longest: int
+    found_in: dict[int, int]
+
+
 class ItemIndex:
     """BM25 impacts of test items by term, with the highest impact of each block of items.
 
     Impacts are shares of the item's score for its own text, so that one
-    threshold serves short and long items.
+    threshold serves short and long items. ``statistics`` cover the whole
+    benchmark, of which the items may be a part.
     """
 
-    def __init__(self, items: list[tuple[int, bytes, bytes]], share: float = SCORE_SHARE) -> None:
+    def __init__(
+        self, items: list[tuple[int, bytes, bytes]], statistics: TermStatistics, share: float = SCORE_SHARE
+    ) -> None:
         self.hasher = Words()
         kept = []
         for key, question, answer in items:
@@ -80,21 +94,20 @@ class ItemIndex:
                 kept.append((key, np.concatenate(parts), parts))
         self.keys = [key for key, _, _ in kept]
         self.shingles = [[self.hasher.shingles(part) for part in (words, *parts)] for _, words, parts in kept]
-        self.longest = max((len(words) for _, words, _ in kept), default=1)
+        self.longest = statistics.longest
         self.share = share
         counts = [Counter(words.tolist()) for _, words, _ in kept]
-        found_in = Counter(term for c in counts for term in c)
-        self.terms = np.array(sorted(found_in), np.uint64)
+        found_in = statistics.found_in
+        self.terms = np.array(sorted({term for c in counts for term in c}), np.uint64)
         place = {term: i for i, term in enumerate(self.terms.tolist())}
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
         blocks = (len(kept) + BLOCK - 1) // BLOCK
         self.impacts = [dict() for _ in range(blocks)]
         highest: list[dict[int, float]] = [{} for _ in self.terms]
         masses = []
         for i, count in enumerate(counts):
-            length = K1 * (1 - B + B * sum(count.values()) / mean)
+            length = K1 * (1 - B + B * sum(count.values()) / statistics.mean_words)
             raw = {
-                place[t]: math.log(1 + (len(counts) - found_in[t] + 0.5) / (found_in[t] + 0.5)) * n * (K1 + 1) / (n + length)
+                place[t]: math.log(1 + (statistics.items - found_in[t] + 0.5) / (found_in[t] + 0.5)) * n * (K1 + 1) / (n + length)
                 for t, n in count.items()
             }
             total = sum(raw.values())
@@ -184,19 +197,48 @@ class ItemIndex:
         return (question, answer) if whole >= OVERLAP and min(question, answer) >= PART_OVERLAP else None
 
 
+def item_terms(items: DataFrame) -> DataFrame:
+    """Each item's shard, number of words and distinct word hashes (as signed integers)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Words()
+        for part in small_slices(batches, "question"):
+            texts = zip(part.column("question").to_pylist(), part.column("answer").to_pylist())
+            words = [hasher.of([f"{question}\n{answer}".encode()])[0] for question, answer in texts]
+            terms = pa.array([np.unique(w).view(np.int64) for w in words], pa.list_(pa.int64()))
+            n_words = pa.array([len(w) for w in words], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("shard"), n_words, terms], ["shard", "n_words", "terms"])
+
+    return items.mapInArrow(tidy(run), "shard int, n_words long, terms array<long>")
+
+
 def read_items(items: DataFrame, key: str = "item_id", question: str = "text", answer: str | None = None) -> Iterator[ItemIndex]:
     """Indexes of the test items, each over items of at most about ``SHARD_BYTES``, however many there are.
 
-    Items without a word never match. Without an ``answer`` column the second
-    half of a text's words stands for the answer.
+    Term rarity and lengths are taken over all items, so a score does not depend
+    on how the items are dealt to indexes. Items without a word never
+    match. Without an ``answer`` column the second half of a text's words stands
+    for the answer.
     """
+    spark = items.sparkSession
     second = text_or_empty(answer) if answer else F.lit("")
     rows = items.select(F.col(key).alias("key"), text_or_empty(question).alias("question"), second.alias("answer"))
     size = rows.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
+    rows = rows.distinct().withColumn("shard", F.pmod(F.xxhash64("question"), F.lit(shards)).cast("int"))
+    counted = materialise(spark, item_terms(rows))
+    totals = counted.where("n_words > 0").agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+    n_items, mean_words, longest = (value or 1 for value in totals)
+    terms = counted.select("shard", F.explode("terms").alias("term"))
+    holders = terms.groupBy("term").agg(F.count("*").alias("items"), F.collect_set("shard").alias("shards"))
+    if shards > 1:
+        holders = materialise(spark, holders)
     for shard in range(shards):
-        part = rows.where(F.pmod(F.xxhash64("question"), F.lit(shards)) == shard).distinct().orderBy("key", "question")
-        yield ItemIndex([(r.key, r.question.encode(), r.answer.encode()) for r in part.collect()])
+        found = holders.where(F.array_contains("shards", shard)).select("term", "items").toPandas()
+        found_in = dict(zip(found["term"].to_numpy(np.int64).view(np.uint64).tolist(), found["items"].tolist()))
+        part = rows.where(F.col("shard") == shard).orderBy("key", "question").collect()
+        statistics = TermStatistics(n_items, mean_words, longest, found_in)
+        yield ItemIndex([(r.key, r.question.encode(), r.answer.encode()) for r in part], statistics)
 
 
 def find_leaks(docs: DataFrame, index: ItemIndex, text: str = "text", key: str = "doc_id") -> DataFrame:

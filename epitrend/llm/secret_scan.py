@@ -4,7 +4,8 @@ Three patterns cover assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Secrets of no known form are found by token efficiency: a
 byte-pair vocabulary packs ordinary words into few tokens, while random strings
 take a token for every one or two characters. Digests of the usual lengths,
-identifiers and plain numbers are left out of that test. What stands beside a
+identifiers, plain numbers and the alphabet are left out of that test; a word
+longer than any common one is not, so random letters are found as well. What stands beside a
 known secret is tested by itself, and so are the parts of a path or an
 assignment, so that readable text around a random string does not hide it.
 """
@@ -15,6 +16,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import takewhile
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,15 +33,16 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings that may be secrets of no known form: at least this long, with letters and digits.
+# Strings that may be secrets of no known form: at least this long, with letters.
 SHORTEST = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 SIGNS = "+/_=-"
 CHARS_PER_TOKEN = 1.9
-# Hexadecimal digests from MD5 to SHA-512, UUIDs, and the words of an identifier, which signs or capitals part.
+# Hexadecimal digests from MD5 to SHA-512, UUIDs, and the words of an identifier, which signs or capitals part;
+# one of SHORTEST letters or more may be a random string.
 DIGEST = r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})"
 UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-WORD = r"[A-Z]?[a-z]{2,}[0-9]{0,4}|[A-Z]{2,}|[0-9]{0,8}"
+WORD = rf"[A-Z]?[a-z]{{2,{SHORTEST - 2}}}[0-9]{{0,4}}|[A-Z]{{2,{SHORTEST - 1}}}|[0-9]{{0,8}}"
 # What signs part within a candidate; a digest or UUID counts as one piece.
 PIECE = rf"(?P<plain>(?<![A-Za-z0-9])(?:{UUID}|{DIGEST})(?![A-Za-z0-9]))|[A-Za-z0-9]+"
 
@@ -55,10 +58,11 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
 
 
 def is_plain(text: str) -> bool:
-    """Whether a candidate is a number, a word, a digest or an identifier."""
-    if not re.search(r"[0-9]", text) or not re.search(r"[A-Za-z]", text) or re.fullmatch(f"{DIGEST}|{UUID}", text):
+    """Whether a candidate is a number, a digest, an identifier or a stretch of the alphabet."""
+    if not re.search(r"[A-Za-z]", text) or re.fullmatch(f"{DIGEST}|{UUID}", text):
         return True
-    return all(re.fullmatch(WORD, word) for word in re.split(r"[+/_=-]|(?<=[a-z])(?=[A-Z])", text))
+    words = re.split(r"[+/_=-]|(?<=[a-z])(?=[A-Z])", text)
+    return all(re.fullmatch(WORD, word) or word.lower() in ascii_lowercase for word in words)
 
 
 def best_runs(scores: list[float]) -> list[tuple[int, int]]:
