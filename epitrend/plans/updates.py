@@ -23,7 +23,7 @@ from epitrend.plans.ingest import (
     world_monthly_totals,
 )
 from epitrend.schema import CONFIRMED, COUNTRY, DATE, DEATHS, LAST_UPDATE, PROVINCE, RECOVERED
-from epitrend.sources.store import materialise, read_or_empty, replace_partitions
+from epitrend.sources.store import materialise, read_or_empty, replace_partitions, stage_once
 
 
 # Stored location-day table: one row per key, partitioned by ObservationDate.
@@ -105,7 +105,11 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def upsert_quarantine(spark: SparkSession, path: str, rejected: DataFrame) -> None:
+def _stage(spark: SparkSession, df: DataFrame, staging_path: str | None, name: str) -> DataFrame:
+    return stage_once(spark, df, f"{staging_path}/{name}") if staging_path else materialise(spark, df)
+
+
+def upsert_quarantine(spark: SparkSession, path: str, rejected: DataFrame, staging_path: str | None = None) -> None:
     """Add rejected lines to the quarantine table, partitioned by landing day.
 
     Only the landing days of the new rows are read and rewritten, and a line
@@ -116,11 +120,16 @@ def upsert_quarantine(spark: SparkSession, path: str, rejected: DataFrame) -> No
     days = fresh.select("landed_day").distinct()
     held = read_or_empty(spark, path, QUARANTINE_SCHEMA).join(F.broadcast(days), "landed_day", "left_semi")
     merged = held.unionByName(fresh).dropDuplicates(["file_name", "landed_at", "line_no"])
-    replace_partitions(materialise(spark, merged.select(*QUARANTINE_SCHEMA.names)), path, ["landed_day"])
+    staged = _stage(spark, merged.select(*QUARANTINE_SCHEMA.names), staging_path, "quarantine")
+    replace_partitions(staged, path, ["landed_day"])
 
 
 def upsert_daily_updates(
-    spark: SparkSession, path: str, lines: DataFrame, quarantine_path: str | None = None
+    spark: SparkSession,
+    path: str,
+    lines: DataFrame,
+    quarantine_path: str | None = None,
+    staging_path: str | None = None,
 ) -> DataFrame:
     """Merge delivered lines into the stored location-day table in place.
 
@@ -129,6 +138,9 @@ def upsert_daily_updates(
     the quarantine table at ``quarantine_path`` (partitioned by landing day).
     The lines are parsed once and kept for both outputs. Returns the touched
     days, already computed.
+
+    With a ``staging_path`` of its own, an update that stopped halfway through
+    replacing partitions loses nothing when it is repeated with the same lines.
     """
     parsed = parsed_lines(lines).persist()
     try:
@@ -137,9 +149,9 @@ def upsert_daily_updates(
         stored = read_location_day_table(spark, path)
         affected = stored.join(F.broadcast(touched), DATE, "left_semi")
         merged = _stored_shape(pick_winners(_stored_candidates(affected).unionByName(updates)))
-        replace_partitions(materialise(spark, merged), path, [DATE])
+        replace_partitions(_stage(spark, merged, staging_path, "location_days"), path, [DATE])
         if quarantine_path is not None:
-            upsert_quarantine(spark, quarantine_path, rejected_lines(parsed))
+            upsert_quarantine(spark, quarantine_path, rejected_lines(parsed), staging_path)
     finally:
         parsed.unpersist()
     return touched

@@ -75,6 +75,25 @@ def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`materialise`, but under ``folder``, where a finished earlier result is read back instead.
+
+    For replacing partitions of a table that ``df`` itself reads. If the job
+    stops halfway through, some old partitions may be gone, and computing ``df``
+    again would lose their rows; a repeat with the same ``folder`` finishes the
+    replacement from the stored result. ``folder`` must name one update only.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    finished = files.globStatus(path)
+    if finished:
+        staged = finished[0].getPath().getParent().toString()
+    else:
+        staged = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+    return spark.read.schema(df.schema).parquet(staged)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as a catalog table that later sessions find by name, replacing it on a re-run.
 

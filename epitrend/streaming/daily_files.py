@@ -5,7 +5,9 @@ landed_at) from a landing folder. Each micro-batch is merged into stored,
 day-partitioned tables with ``foreachBatch``: only the days a batch touches are
 read and rewritten, and the merge is idempotent (a winner is picked by
 landed_at and line number, a maximum by a maximum), so replaying a batch after
-a failure or restart changes nothing. Together with the query's checkpoint this
+a failure or restart changes nothing. Merged rows are staged beside the query's
+checkpoint under the batch's number, so a batch that stopped while partitions
+were being replaced is finished from there. Together with the query's checkpoint this
 gives each line exactly one effect, and the final state does not depend on how
 the stream is cut into batches.
 """
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epitrend.plans.ingest import landing_time, parsed_lines
 from epitrend.plans.updates import read_location_day_table, upsert_daily_updates
 from epitrend.schema import CONFIRMED, COUNTRY, DATE, DEATHS, LAST_UPDATE, LINES_SCHEMA, LOCATION, PROVINCE, RECOVERED
-from epitrend.sources.store import materialise, read_or_empty, replace_partitions
+from epitrend.sources.store import materialise, read_or_empty, replace_partitions, stage_once
 
 
 def read_landed_lines(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,6 +33,11 @@ def read_landed_lines(spark: SparkSession, landing_path: str, files_per_batch: i
     return reader.parquet(landing_path)
 
 
+def _staging(checkpoint_path: str, epoch_id: int) -> str:
+    """Where a micro-batch stages its merged rows; a replay of the batch finds them there."""
+    return f"{checkpoint_path}/staged/{epoch_id}"
+
+
 def _run(query_writer, available_now: bool) -> StreamingQuery:
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
     return writer.start()
@@ -51,7 +58,8 @@ def stream_daily_files(
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_daily_updates(batch.sparkSession, table_path, batch, quarantine_path)
+        staging = _staging(checkpoint_path, epoch_id)
+        upsert_daily_updates(batch.sparkSession, table_path, batch, quarantine_path, staging)
 
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     return _run(writer, available_now)
@@ -116,7 +124,7 @@ def stream_world_daily_totals(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _location_maxima(batch)
+        fresh = materialise(spark, _location_maxima(batch))
         touched = fresh.select(DATE).distinct()
         stored = read_or_empty(spark, location_path, LOCATION_MAX_SCHEMA)
         affected = stored.join(F.broadcast(touched), DATE, "left_semi")
@@ -126,7 +134,7 @@ def stream_world_daily_totals(
             .agg(F.max("MaxConfirmed").alias("MaxConfirmed"), F.max("MaxDeaths").alias("MaxDeaths"))
             .select(*LOCATION, "MaxConfirmed", "MaxDeaths", DATE)
         )
-        merged = materialise(spark, merged)
+        merged = stage_once(spark, merged, f"{_staging(checkpoint_path, epoch_id)}/location_maxima")
         replace_partitions(merged, location_path, [DATE])
         totals = _day_totals(merged).select("TotalConfirmed", "TotalDeaths", "Locations", DATE)
         replace_partitions(totals, totals_path, [DATE])
