@@ -33,7 +33,7 @@ from epitrend.plans import (
 from epitrend.schema import COUNTRY
 from epitrend.sources import tables as stored
 from epitrend.sources.csv_files import register_views as register_named_views
-from epitrend.sources.store import materialise, require_checkpoint_dir, save_table
+from epitrend.sources.store import materialise, replace_table_partitions, require_checkpoint_dir, save_table
 
 
 def location_month_peaks(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
@@ -280,10 +280,18 @@ def merge_daily_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """World monthly totals of the merged snapshots; equal to a full recomputation."""
-    return ingest.refresh_monthly_totals(
-        stored.read_observations(spark, tables_dir), stored.read_observation_lines(spark, tables_dir)
-    )
+    """World monthly totals, kept as table ``world_monthly_totals`` and brought up to date with the delivered lines.
+
+    The table starts with the totals of the stored snapshots. Then only the months
+    that the lines touch are computed again and replaced, which gives the same
+    totals as computing all of them from the merged snapshots.
+    """
+    snapshots = _obs(spark, tables_dir)
+    parsed = materialise(spark, ingest.parsed_lines(stored.read_observation_lines(spark, tables_dir)).drop("line"))
+    save_table(ingest.snapshot_monthly_totals(snapshots).coalesce(1), "world_monthly_totals", ["Month"])
+    fresh = ingest.touched_monthly_totals(snapshots, parsed)
+    totals = replace_table_partitions(fresh, "world_monthly_totals", ["Month"])
+    return totals.select("Month", "totCumCases", "totCumDeaths").orderBy("Month")
 
 
 def downward_corrections(spark: SparkSession, tables_dir: str, **params) -> DataFrame:

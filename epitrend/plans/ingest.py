@@ -176,6 +176,20 @@ def world_monthly_totals(location_days: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_monthly_totals(target: DataFrame) -> DataFrame:
+    """World monthly totals of stored snapshots alone, the latest row of each location day counting."""
+    return world_monthly_totals(pick_winners(target_candidates(target)))
+
+
+def touched_monthly_totals(target: DataFrame, parsed: DataFrame) -> DataFrame:
+    """World monthly totals after merging parsed lines, for only the months that the lines touch."""
+    month = F.trunc(DATE, "month")
+    touched = line_candidates(parsed).select(month.alias("month")).distinct()
+    # One row per month of the calendar, so small whatever the number of lines.
+    affected = target.join(F.broadcast(touched), month == F.col("month"), "left_semi")
+    return world_monthly_totals(merge_parsed_lines(affected, parsed))
+
+
 def refresh_monthly_totals(target: DataFrame, lines: DataFrame) -> DataFrame:
     """World monthly totals of the merged snapshots; equal to a full recomputation."""
     return world_monthly_totals(merge_daily_updates(target, lines))

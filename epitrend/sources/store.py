@@ -94,7 +94,7 @@ def stage_once(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(staged)
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
+def save_table(df: DataFrame, name: str, partition_cols: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as a catalog table that later sessions find by name, replacing it on a re-run.
 
     The files lie under the warehouse folder, and the table is registered with
@@ -103,7 +103,18 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+    writer = df.write.mode("overwrite").partitionBy(*partition_cols)
+    writer.option("path", f"{folder}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
+def replace_table_partitions(df: DataFrame, name: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Replace the partitions of a :func:`save_table` table that ``df`` holds rows for; all others stay as they are."""
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    replace_partitions(df, f"{folder}/{name}", partition_cols)
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

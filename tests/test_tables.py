@@ -176,3 +176,17 @@ def test_loaded_table_is_found_by_name_later(spark, workdir):
     loaded = spark.newSession().table("loaded_reports")
     assert loaded.columns == OBSERVATION_SCHEMA.names
     assert sorted(str(r["Confirmed"]) for r in loaded.collect()) == ["5", "None"]
+
+
+def test_monthly_refresh_replaces_only_touched_months(spark, sf0001):
+    obs, lines = read_observations(spark, sf0001), read_observation_lines(spark, sf0001)
+    before = {r["Month"]: r for r in ingest.snapshot_monthly_totals(obs).collect()}
+    fresh = {r["Month"]: r for r in ingest.touched_monthly_totals(obs, ingest.parsed_lines(lines)).collect()}
+    assert fresh and set(before) - set(fresh)
+    want = {r["Month"]: r for r in ingest.refresh_monthly_totals(obs, lines).collect()}
+    assert {**before, **fresh} == want
+    for _ in range(2):
+        assert {r["Month"]: r for r in jobs.refresh_monthly_totals(spark, sf0001).collect()} == want
+    assert {r["Month"]: r["totCumCases"] for r in spark.table("world_monthly_totals").collect()} == {
+        month: r["totCumCases"] for month, r in want.items()
+    }
