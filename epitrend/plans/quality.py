@@ -3,7 +3,8 @@
 All checks are aggregates over exact keys (NULL a value of its own). Where a
 check needs distinct rows it groups twice, so both stages combine map-side and a
 key holding a large share of the rows never reaches one task unreduced. Windows
-run per location after one row per location-day remains.
+run per location after one row per location-day remains. Only the version history
+gathers records as they are, by location and day, a key that never holds more than one day's rows.
 """
 
 from __future__ import annotations
@@ -242,14 +243,21 @@ def snapshot_history(obs: DataFrame) -> DataFrame:
     Records of a location day follow each other by update time (unreadable ones
     share one earliest time), and of equal times the largest SNo counts. A record
     that repeats the counts before it starts no version. A version is valid until
-    the next one starts; the current version has no end. Repeated records are
-    merged before the shuffle, so a window holds one row per distinct update time.
+    the next one starts; the current version has no end.
+
+    Records are dealt out by location day once, and every later step finds those of
+    a day together. Nothing is combined before that: most location days have a
+    single record, and sorting every row for it would spill on large tables.
+    Records with the same number are copies, so only unnumbered ones take along the
+    text of their update time, which decides between them.
     """
     key = [DATE, *LOCATION]
-    record = F.max(F.struct(SNO, LAST_UPDATE, *COUNTERS)).alias("r")
-    records = (
-        obs.where(F.col(DATE).isNotNull()).groupBy(*key, parse_update_time(LAST_UPDATE).alias("t")).agg(record)
+    unnumbered = F.when(F.col(SNO).isNull(), F.col(LAST_UPDATE)).alias("text")
+    published = obs.where(F.col(DATE).isNotNull()).select(
+        *key, parse_update_time(LAST_UPDATE).alias("t"), SNO, unnumbered, *COUNTERS
     )
+    record = F.max(F.struct(SNO, "text", *COUNTERS)).alias("r")
+    records = published.repartition(*key).groupBy(*key, "t").agg(record)
     in_time = Window.partitionBy(*key).orderBy(F.col("t").asc_nulls_first())
     counts = F.struct(*[F.col(f"r.{c}").alias(c) for c in COUNTERS])
     versions = (

@@ -145,6 +145,23 @@ def test_current_versions_hold_the_deduplicated_counts(spark, sf001):
     assert ok, why
 
 
+def test_snapshot_history_shuffles_each_record_once_and_unsorted(spark, sf0001):
+    plan = quality.snapshot_history(read_observations(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan[plan.rfind("Exchange hashpartitioning") :]
+
+
+def test_versions_of_unnumbered_and_repeated_records(spark):
+    """Made-up records of one location day: repeats, a tie without numbers, and a repeated count."""
+    day = dt.date(2021, 1, 1)
+    updates = [(1, "2021-01-02 01:00:00", 5), (1, "2021-01-02 01:00:00", 5), (None, "01/02/2021 02:00", 9)]
+    updates += [(None, "2021-01-02 02:00:00", 6), (7, "2021-01-02 03:00:00", 6), (None, "b", 1), (None, "a", 2)]
+    obs = spark.createDataFrame([(n, day, None, "A", t, c, 0, 0) for n, t, c in updates], OBSERVATION_SCHEMA)
+    got = quality.snapshot_history(obs.repartition(4)).orderBy("ValidFrom").collect()
+    assert [r["Confirmed"] for r in got] == [1, 5, 6]
+    assert [r["ValidTo"] for r in got] == [got[1]["ValidFrom"], got[2]["ValidFrom"], None]
+
+
 def test_extract_tables_last_and_are_replaced(spark, sf001):
     for _ in range(2):
         report = {r["TableName"]: r["LoadedRows"] for r in jobs.load_extract_tables(spark, sf001).collect()}
