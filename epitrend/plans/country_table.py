@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrend.functions.numbers import middle, null_to_zero
-from epitrend.plans.ingest import KEY, line_candidates, pick_winners, target_candidates
+from epitrend.plans.ingest import line_candidates, pick_counts, target_candidates
 from epitrend.plans.naming import unify_names
 from epitrend.schema import CONFIRMED, COUNTRY, DATE, DEATHS, LOCATION
 from epitrend.sources.store import materialise
@@ -33,7 +33,7 @@ def country_history(target: DataFrame, parsed: DataFrame, aliases: DataFrame) ->
     runs to the latest day of any country.
     """
     records = unify_names(target_candidates(target).unionByName(line_candidates(parsed)), aliases)
-    won = pick_winners(records).select(*KEY, CONFIRMED, DEATHS)
+    won = pick_counts(records)
     earlier = Window.partitionBy(*LOCATION).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
 
     def step(count: str) -> Column:

@@ -134,6 +134,21 @@ def target_candidates(target: DataFrame) -> DataFrame:
     )
 
 
+def pick_counts(candidates: DataFrame) -> DataFrame:
+    """Confirmed and Deaths of the rows that :func:`pick_winners` prefers, for reports that need no more.
+
+    Most location days have a single record, so combining before the shuffle would
+    sort, and on large tables spill, every row for nothing: records are dealt out
+    by location day first. Records with the same number are copies, so only
+    unnumbered ones take along the text of their update time, which decides between them.
+    """
+    unnumbered = F.when(F.col("o2").isNull(), F.col(LAST_UPDATE)).alias("text")
+    order_and_counts = ["src", "o1", "o2", "file_name", "text", CONFIRMED, DEATHS]
+    dealt = candidates.withColumn("text", unnumbered).select(*KEY, *order_and_counts).repartition(*KEY)
+    won = dealt.groupBy(*KEY).agg(F.max(F.struct(*order_and_counts)).alias("w"))
+    return won.select(*KEY, f"w.{CONFIRMED}", f"w.{DEATHS}")
+
+
 def pick_winners(candidates: DataFrame) -> DataFrame:
     """One row per key: the largest (src, o1, o2, file_name), NULLs smallest; lines (src 1) beat stored rows."""
     order_and_payload = F.struct("src", "o1", "o2", "file_name", *PAYLOAD, "landed_at")

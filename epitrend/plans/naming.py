@@ -2,8 +2,7 @@
 
 Which spelling stands for which country is worked out over the distinct
 spellings only. That mapping is a small stored table (a row per published
-spelling), so Spark sees its size and, while it is small, sends it to the rows
-instead of shuffling them.
+spelling), which is sent to the rows, so that the rows themselves stay where they are.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from epitrend.sources.store import materialise
 # The alias table is kept by hand; a larger one is surely the wrong table.
 MOST_ALIASES = 100_000
 
+# Up to this many spellings, some 20 MB, go to every executor; with more of them the rows are shuffled instead.
+MOST_SENT = 200_000
+
 
 def final_names(aliases: dict[str, tuple[str, str]]) -> dict[str, str]:
     """The name each alias ends at when aliases of aliases are followed.
@@ -77,6 +79,8 @@ def unify_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     named = rows.where(F.col(COUNTRY).isNotNull())
     names = materialise(rows.sparkSession, country_names(named, aliases))
+    if names.count() <= MOST_SENT:
+        names = F.broadcast(names)
     changed = {COUNTRY: F.col("canonical"), PROVINCE: F.nullif(clean_name(PROVINCE), F.lit(""))}
     return named.join(names, F.col(COUNTRY) == F.col("raw")).select(
         *[changed[c].alias(c) if c in changed else F.col(c) for c in rows.columns]

@@ -13,8 +13,8 @@ import pytest
 
 from epitrend import jobs
 from epitrend.plans import country_table, curve_groups, ingest
-from epitrend.plans.naming import final_names
-from epitrend.schema import LINES_SCHEMA, OBSERVATION_SCHEMA
+from epitrend.plans.naming import final_names, unify_names
+from epitrend.schema import ALIASES_SCHEMA, LINES_SCHEMA, OBSERVATION_SCHEMA
 from epitrend.sources import tables as stored
 from tests.compare import rows_equal
 from tests.conftest import data_root
@@ -115,6 +115,37 @@ def test_country_history_is_kept_as_a_table(spark, case):
     assert spark.newSession().table("quarantined_lines").count() == ingest.quarantine_malformed_lines(lines).count()
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_stay_in_place_while_names_are_unified(spark):
+    """Even a name table above the size that Spark sends out by itself moves no rows."""
+    rows = spark.range(9).selectExpr("'A' AS CountryOrRegion", "'p' AS ProvinceOrState", "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        named = unify_names(rows, spark.createDataFrame([("a", "B")], ALIASES_SCHEMA))
+        assert "Exchange hashpartitioning" not in plan_of(named)
+        assert {r["CountryOrRegion"] for r in named.collect()} == {"B"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_counts_are_those_of_the_preferred_records(spark):
+    """Made-up records of one location day that tie in update time, some without a number."""
+    day, time = dt.date(2021, 1, 1), "2021-01-02 01:00:00"
+    records = [(None, time, 3), (None, "01/02/2021 01:00", 8), (None, "", 9)]
+    obs = spark.createDataFrame([(n, day, None, "A", t, c, c, 0) for n, t, c in records], OBSERVATION_SCHEMA)
+    for rows, confirmed in ((obs, 3), (obs.unionByName(obs.selectExpr("*").fillna({"SNo": 4}).where("Confirmed = 8")), 8)):
+        candidates = ingest.target_candidates(rows)
+        counts = ingest.pick_counts(candidates)
+        assert [r["Confirmed"] for r in ingest.pick_winners(candidates).collect()] == [confirmed]
+        assert [tuple(r) for r in counts.collect()] == [(day, "A", None, confirmed, confirmed)]
+        # Dealt out before anything is sorted.
+        assert "Sort" not in plan_of(counts)[plan_of(counts).rfind("Exchange hashpartitioning") :]
+
+
 def ratio(num, den):
     return num / den if den > 0 else None
 
