@@ -22,6 +22,7 @@ from epitrend.schema import (
     DATE,
     DEATHS,
     LAST_UPDATE,
+    LOCATION,
     OBSERVATION_COLUMNS,
     PROVINCE,
     RECOVERED,
@@ -139,13 +140,15 @@ def pick_counts(candidates: DataFrame) -> DataFrame:
 
     Most location days have a single record, so combining before the shuffle would
     sort, and on large tables spill, every row for nothing: records are dealt out
-    by location day first. Records with the same number are copies, so only
-    unnumbered ones take along the text of their update time, which decides between them.
+    first. They go by location and come out in order of location and day, so that
+    changes from one day to the next need neither another shuffle nor another sort.
+    Records with the same number are copies, so only unnumbered ones take along
+    the text of their update time, which decides between them.
     """
     unnumbered = F.when(F.col("o2").isNull(), F.col(LAST_UPDATE)).alias("text")
     order_and_counts = ["src", "o1", "o2", "file_name", "text", CONFIRMED, DEATHS]
-    dealt = candidates.withColumn("text", unnumbered).select(*KEY, *order_and_counts).repartition(*KEY)
-    won = dealt.groupBy(*KEY).agg(F.max(F.struct(*order_and_counts)).alias("w"))
+    dealt = candidates.withColumn("text", unnumbered).select(*KEY, *order_and_counts).repartition(*LOCATION)
+    won = dealt.groupBy(*LOCATION, DATE).agg(F.max(F.struct(*order_and_counts)).alias("w"))
     return won.select(*KEY, f"w.{CONFIRMED}", f"w.{DEATHS}")
 
 

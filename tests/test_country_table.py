@@ -16,6 +16,7 @@ from epitrend.plans import country_table, curve_groups, ingest
 from epitrend.plans.naming import final_names, unify_names
 from epitrend.schema import ALIASES_SCHEMA, LINES_SCHEMA, OBSERVATION_SCHEMA
 from epitrend.sources import tables as stored
+from epitrend.sources.store import materialise
 from tests.compare import rows_equal
 from tests.conftest import data_root
 
@@ -146,6 +147,22 @@ def test_counts_are_those_of_the_preferred_records(spark):
         assert "Sort" not in plan_of(counts)[plan_of(counts).rfind("Exchange hashpartitioning") :]
 
 
+@pytest.mark.parametrize("report", ["situation_report"])
+def test_reports_shuffle_and_sort_each_record_once(spark, sf0001, monkeypatch, report):
+    """Records go out by location; only their sums per country and day are shuffled again."""
+    plans = []
+
+    def noted(session, frame):
+        plans.append(plan_of(frame))
+        return materialise(session, frame)
+
+    monkeypatch.setattr(country_table, "materialise", noted)
+    getattr(jobs, report)(spark, sf0001)
+    (plan,) = plans
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Sort [") == 1
+
+
 def ratio(num, den):
     return num / den if den > 0 else None
 
