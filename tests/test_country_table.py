@@ -147,7 +147,7 @@ def test_counts_are_those_of_the_preferred_records(spark):
         assert "Sort" not in plan_of(counts)[plan_of(counts).rfind("Exchange hashpartitioning") :]
 
 
-@pytest.mark.parametrize("report", ["situation_report", "epidemic_waves", "country_curve_groups"])
+@pytest.mark.parametrize("report", ["situation_report", "epidemic_waves", "country_curve_groups", "case_to_death_delay"])
 def test_reports_shuffle_and_sort_each_record_once(spark, sf0001, monkeypatch, report):
     """Records go out by location; only their sums per country and day are shuffled again."""
     plans = []
